@@ -1,0 +1,368 @@
+"""Ordered scans within groups that stay parallel when one group is huge.
+
+``Window.partitionBy(group)`` sends every row of a group to one task. When a single key
+holds a large share of the rows (one customer with a tenth of all order lines), that task
+carries the whole share. :func:`ordered_group_scan` computes the usual ranking, neighbour
+and running-sum columns instead with a *global range-partitioned sort*:
+
+1. ``repartitionByRange`` on (group, order key, tie-breakers) splits a hot group across
+   many partitions, each sorted; the sorted partitions are checkpointed to the shared
+   checkpoint folder so both passes below see identical partitions.
+2. A first Arrow pass reports, per partition, only the group pieces that touch its two
+   edges (at most two rows per partition).
+3. The driver folds those pieces into per-piece offsets; their number is bounded by twice
+   the partition count, never by the data.
+4. A second Arrow pass computes the columns locally and adds the offsets, so no row moves
+   again.
+
+Results equal ``Window.partitionBy(group).orderBy(order, *tie_breakers)`` with
+``row_number``, ``rank``/``dense_rank`` over the order key alone, ``lag``/``lead`` of the
+order key and a ROWS running sum.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+@dataclass(frozen=True)
+class ScanNames:
+    """Output column names of :func:`ordered_group_scan`."""
+
+    row_number: str = "row_number"
+    rank: str = "rank"
+    dense_rank: str = "dense_rank"
+    previous: str = "previous"
+    next: str = "next"
+    running_sum: str = "running_sum"
+
+
+def ordered_group_scan(
+    df: DataFrame,
+    group: str,
+    order: str,
+    tie_breakers: list[str],
+    sum_of: str,
+    names: ScanNames = ScanNames(),
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Per group, ranks, neighbour values and a running sum, in ascending nulls-first order.
+
+    ``rank`` and ``dense_rank`` look at ``order`` only, so equal values tie; the other
+    columns follow the full order (``order`` then ``tie_breakers``). Rows that are equal
+    in every sort column are interchangeable.
+    """
+    spark = df.sparkSession
+    keys = [F.col(c).asc_nulls_first() for c in [group, order, *tie_breakers]]
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Both passes must read the very same partitions: materialise them once.
+    sorted_parts = ranged.checkpoint(eager=True)
+
+    order_type = df.schema[order].dataType
+    piece_schema = T.StructType(
+        [
+            T.StructField("part", T.IntegerType()),
+            T.StructField("edge", T.StringType()),
+            T.StructField("g_null", T.BooleanType()),
+            T.StructField("g_key", df.schema[group].dataType),
+            T.StructField("rows", T.LongType()),
+            T.StructField("sum", T.DoubleType()),
+            T.StructField("sum_count", T.LongType()),
+            T.StructField("first_null", T.BooleanType()),
+            T.StructField("first_key", order_type),
+            T.StructField("last_null", T.BooleanType()),
+            T.StructField("last_key", order_type),
+            T.StructField("last_ties", T.LongType()),
+            T.StructField("distinct", T.LongType()),
+        ]
+    )
+
+    def report_edges(batches):
+        table = _table(batches)
+        if table.num_rows == 0:
+            return
+        stats = _LocalStats(table, group, order, sum_of)
+        part = TaskContext.get().partitionId()
+        for edge, (lo, hi) in stats.edge_pieces().items():
+            yield pa.RecordBatch.from_pylist([stats.piece(part, edge, lo, hi)], schema=_arrow(piece_schema))
+
+    pieces = sorted_parts.mapInArrow(report_edges, piece_schema).collect()
+    fixes = _fold_pieces(pieces)
+
+    out_fields = list(df.schema.fields) + [
+        T.StructField(names.row_number, T.IntegerType()),
+        T.StructField(names.rank, T.IntegerType()),
+        T.StructField(names.dense_rank, T.IntegerType()),
+        T.StructField(names.previous, order_type),
+        T.StructField(names.next, order_type),
+        T.StructField(names.running_sum, T.DoubleType()),
+    ]
+    out_schema = T.StructType(out_fields)
+    arrow_out = _arrow(out_schema)
+
+    def finish(batches):
+        table = _table(batches)
+        if table.num_rows == 0:
+            return
+        part = TaskContext.get().partitionId()
+        stats = _LocalStats(table, group, order, sum_of)
+        cols = stats.columns(fixes.get((part, "first")), fixes.get((part, "last")))
+        arrays = [table.column(i).combine_chunks() for i in range(table.num_columns)]
+        arrays += [
+            pa.array(cols["row_number"], pa.int32()),
+            pa.array(cols["rank"], pa.int32()),
+            pa.array(cols["dense_rank"], pa.int32()),
+            cols["previous"],
+            cols["next"],
+            pa.array(cols["running_sum"], pa.float64(), mask=cols["running_null"]),
+        ]
+        result = pa.Table.from_arrays(arrays, schema=arrow_out)
+        yield from result.to_batches(max_chunksize=10_000)
+
+    return sorted_parts.mapInArrow(finish, out_schema)
+
+
+# ---------------------------------------------------------------------------- internals
+
+
+def _arrow(schema: T.StructType) -> pa.Schema:
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    return to_arrow_schema(schema)
+
+
+def _table(batches) -> pa.Table:
+    batches = list(batches)
+    if not batches:
+        return pa.table({})
+    return pa.Table.from_batches(batches).combine_chunks()
+
+
+def _keys(arr: pa.Array):
+    """(is_null, comparable values) of an Arrow array."""
+    nulls = arr.is_null().to_numpy(zero_copy_only=False)
+    if pa.types.is_date32(arr.type):
+        values = arr.view(pa.int32()).cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
+    elif pa.types.is_timestamp(arr.type) or pa.types.is_date64(arr.type):
+        values = arr.view(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
+    elif pa.types.is_integer(arr.type):
+        values = arr.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
+    elif pa.types.is_floating(arr.type):
+        values = arr.fill_null(0.0).to_numpy(zero_copy_only=False)
+    else:
+        values = np.array(arr.fill_null("").to_pylist(), dtype=object)
+    return nulls, values
+
+
+def _same_as_previous(nulls, values):
+    """Boolean array: row i equals row i-1 (nulls equal each other); row 0 is False."""
+    same = np.zeros(len(nulls), dtype=bool)
+    if len(nulls) > 1:
+        both_null = nulls[1:] & nulls[:-1]
+        both_set = ~nulls[1:] & ~nulls[:-1]
+        same[1:] = both_null | (both_set & (values[1:] == values[:-1]))
+    return same
+
+
+def _segment_starts(starts):
+    idx = np.arange(len(starts))
+    return np.maximum.accumulate(np.where(starts, idx, 0))
+
+
+class _LocalStats:
+    """Window columns of one sorted partition, before cross-partition offsets."""
+
+    def __init__(self, table: pa.Table, group: str, order: str, sum_of: str):
+        self.table = table
+        self.order_arr = table.column(order).combine_chunks()
+        self.g_arr = table.column(group).combine_chunks()
+        g_null, g_val = _keys(self.g_arr)
+        o_null, o_val = _keys(self.order_arr)
+        v_arr = table.column(sum_of).combine_chunks()
+        v_null = v_arr.is_null().to_numpy(zero_copy_only=False)
+        v_val = v_arr.cast(pa.float64()).fill_null(0.0).to_numpy(zero_copy_only=False)
+        n = table.num_rows
+        self.n = n
+        self.g_null, self.g_val = g_null, g_val
+        self.o_null, self.o_val = o_null, o_val
+
+        same_group = _same_as_previous(g_null, g_val)
+        same_order = _same_as_previous(o_null, o_val)
+        group_start = ~same_group
+        tie_start = group_start | ~same_order
+        self.group_start = group_start
+        self.tie_start = tie_start
+        g_first = _segment_starts(group_start)
+        t_first = _segment_starts(tie_start)
+        idx = np.arange(n)
+        self.g_first = g_first
+        self.row_number = idx - g_first + 1
+        self.rank = self.row_number[t_first]
+        tie_cum = np.cumsum(tie_start)
+        self.dense = tie_cum - tie_cum[g_first] + 1
+        # Running sums restart at each group; computed per group to keep them exact.
+        group_id = np.cumsum(group_start) - 1
+        self.group_id = group_id
+        vals = np.where(v_null, 0.0, v_val)
+        present = (~v_null).astype(np.int64)
+        self.running = pd.Series(vals).groupby(group_id).cumsum().to_numpy()
+        self.running_count = pd.Series(present).groupby(group_id).cumsum().to_numpy()
+        self.values = vals
+        self.present = present
+
+    def edge_pieces(self):
+        bounds = np.flatnonzero(self.group_start).tolist() + [self.n]
+        first = (bounds[0], bounds[1])
+        last = (bounds[-2], bounds[-1])
+        return {"first": first, "last": last}
+
+    def piece(self, part, edge, lo, hi):
+        hi_row = hi - 1
+        last_ties = int(np.count_nonzero(
+            (self.o_null[lo:hi] == self.o_null[hi_row]) & (self.o_null[lo:hi] | (self.o_val[lo:hi] == self.o_val[hi_row]))
+        ))
+        return {
+            "part": part,
+            "edge": edge,
+            "g_null": bool(self.g_null[lo]),
+            "g_key": self.g_arr[lo].as_py(),
+            "rows": hi - lo,
+            "sum": float(self.running[hi_row]),
+            "sum_count": int(self.running_count[hi_row]),
+            "first_null": bool(self.o_null[lo]),
+            "first_key": self.order_arr[lo].as_py(),
+            "last_null": bool(self.o_null[hi_row]),
+            "last_key": self.order_arr[hi_row].as_py(),
+            "last_ties": last_ties,
+            "distinct": int(self.dense[hi_row]),
+        }
+
+    def columns(self, first_fix, last_fix):
+        n = self.n
+        row_number = self.row_number.copy()
+        rank = self.rank.copy()
+        dense = self.dense.copy()
+        running = self.running.copy()
+        running_count = self.running_count.copy()
+        prev_idx = np.arange(n) - 1
+        prev_idx[self.group_start] = -1
+        next_idx = np.arange(n) + 1
+        ends = np.zeros(n, dtype=bool)
+        ends[:-1] = self.group_start[1:]
+        ends[-1] = True
+        next_idx[ends] = -1
+        previous = self.order_arr.take(pa.array(prev_idx, mask=prev_idx < 0))
+        following = self.order_arr.take(pa.array(next_idx, mask=next_idx < 0))
+
+        if first_fix is not None:
+            bounds = self.edge_pieces()["first"]
+            lo, hi = bounds
+            sl = slice(lo, hi)
+            ties_first = self.rank[sl] == 1
+            row_number[sl] += first_fix["rows"]
+            rank[sl] = np.where(
+                ties_first, 1 + first_fix["rows"] - first_fix["tie_carry"], rank[sl] + first_fix["rows"]
+            )
+            dense[sl] += first_fix["distinct"] - first_fix["overlap"]
+            running[sl] += first_fix["sum"]
+            running_count[sl] += first_fix["sum_count"]
+            previous = _replace(previous, lo, first_fix["prev_key"], self.order_arr.type)
+        if last_fix is not None and last_fix.get("has_next"):
+            previous_last = self.n - 1
+            following = _replace(following, previous_last, last_fix["next_key"], self.order_arr.type)
+        return {
+            "row_number": row_number,
+            "rank": rank,
+            "dense_rank": dense,
+            "previous": previous,
+            "next": following,
+            "running_sum": running,
+            "running_null": running_count == 0,
+        }
+
+
+def _replace(arr: pa.Array, pos: int, value, typ) -> pa.Array:
+    pieces = [arr.slice(0, pos), pa.array([value], type=typ), arr.slice(pos + 1)]
+    return pa.concat_arrays(pieces)
+
+
+def _fold_pieces(pieces) -> dict:
+    """Offsets for each partition edge piece from the pieces of the same group before it.
+
+    Returns ``{(part, "first"): {...}, (part, "last"): {...}}`` with the number of rows,
+    value sum, distinct order values and trailing ties that precede a ``first`` piece,
+    and the first order value that follows a ``last`` piece.
+    """
+    fixes: dict = {}
+    by_part: dict = {}
+    for p in pieces:
+        by_part.setdefault(p["part"], {})[p["edge"]] = p
+    parts = sorted(by_part)
+    carry = None  # running totals of the group whose piece ended the previous partition
+    prev_last_piece = None
+    for part in parts:
+        first = by_part[part]["first"]
+        last = by_part[part]["last"]
+        same_group = (
+            carry is not None
+            and carry["g_null"] == first["g_null"]
+            and (first["g_null"] or carry["g_key"] == first["g_key"])
+        )
+        if same_group:
+            overlap = carry["tail_null"] == first["first_null"] and (
+                first["first_null"] or carry["tail_key"] == first["first_key"]
+            )
+            fixes[(part, "first")] = {
+                "rows": carry["rows"],
+                "sum": carry["sum"],
+                "sum_count": carry["sum_count"],
+                "distinct": carry["distinct"],
+                "overlap": 1 if overlap else 0,
+                "tie_carry": carry["tail_ties"] if overlap else 0,
+                "prev_key": carry["tail_key"],
+            }
+            fixes[(prev_last_piece, "last")] = {"has_next": True, "next_key": first["first_key"]}
+        # Totals of the group that ends this partition, including earlier pieces.
+        whole = first is last or (
+            first["g_null"] == last["g_null"] and (first["g_null"] or first["g_key"] == last["g_key"])
+        )
+        if whole and same_group:
+            overlap = fixes[(part, "first")]["overlap"]
+            single_value = first["first_null"] == first["last_null"] and (
+                first["first_null"] or first["first_key"] == first["last_key"]
+            )
+            tail_ties = last["last_ties"] + (carry["tail_ties"] if (overlap and single_value) else 0)
+            carry = {
+                "g_null": last["g_null"],
+                "g_key": last["g_key"],
+                "rows": carry["rows"] + last["rows"],
+                "sum": carry["sum"] + last["sum"],
+                "sum_count": carry["sum_count"] + last["sum_count"],
+                "distinct": carry["distinct"] + last["distinct"] - overlap,
+                "tail_null": last["last_null"],
+                "tail_key": last["last_key"],
+                "tail_ties": tail_ties,
+            }
+        else:
+            carry = {
+                "g_null": last["g_null"],
+                "g_key": last["g_key"],
+                "rows": last["rows"],
+                "sum": last["sum"],
+                "sum_count": last["sum_count"],
+                "distinct": last["distinct"],
+                "tail_null": last["last_null"],
+                "tail_key": last["last_key"],
+                "tail_ties": last["last_ties"],
+            }
+        prev_last_piece = part
+    return fixes

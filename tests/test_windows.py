@@ -1,0 +1,56 @@
+"""The partitioned ordered scan equals Spark's window functions, also when groups span
+many partitions and ties cross partition edges."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from brooklet.operators.windows import ordered_group_scan
+
+
+def _rows(seed: int, n: int):
+    rnd = random.Random(seed)
+    day0 = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(n):
+        # One hot group holds most rows; a few rows have null group, date or price.
+        group = 1 if rnd.random() < 0.6 else rnd.choice([None, 2, 3, 4, 5])
+        date = None if rnd.random() < 0.05 else day0 + dt.timedelta(days=rnd.randint(0, 6))
+        price = None if rnd.random() < 0.1 else round(rnd.uniform(0, 100), 2)
+        rows.append((i % 97, group, date, price))
+    return rows
+
+
+@pytest.mark.parametrize("seed,parts", [(1, 3), (2, 7), (3, 16)])
+def test_scan_equals_window(spark, seed, parts):
+    df = spark.createDataFrame(_rows(seed, 600), "k bigint, g bigint, d date, v double")
+    got = ordered_group_scan(df, "g", "d", ["k", "v"], "v", num_partitions=parts)
+    full = Window.partitionBy("g").orderBy(
+        F.col("d").asc_nulls_first(), F.col("k").asc_nulls_first(), F.col("v").asc_nulls_first()
+    )
+    by_date = Window.partitionBy("g").orderBy(F.col("d").asc_nulls_first())
+    want = df.select(
+        "*",
+        F.row_number().over(full).alias("row_number"),
+        F.rank().over(by_date).alias("rank"),
+        F.dense_rank().over(by_date).alias("dense_rank"),
+        F.lag("d").over(full).alias("previous"),
+        F.lead("d").over(full).alias("next"),
+        F.sum("v").over(full.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running_sum"),
+    )
+
+    # Sort both sides by (group, row_number); equal rows in every sort column are
+    # interchangeable, so the pairs compare equal either way.
+    g = sorted((tuple(r) for r in got.collect()), key=lambda r: (r[1] is None, r[1] or 0, r[4]))
+    w = sorted((tuple(r) for r in want.collect()), key=lambda r: (r[1] is None, r[1] or 0, r[4]))
+    assert len(g) == len(w)
+    for a, b in zip(g, w):
+        assert a[:9] == b[:9]
+        assert (a[9] is None) == (b[9] is None)
+        if a[9] is not None:
+            assert a[9] == pytest.approx(b[9])
