@@ -553,3 +553,63 @@ WINDOW w AS (PARTITION BY customer_id ORDER BY order_date NULLS FIRST, order_id
              price NULLS FIRST, quantity NULLS FIRST, product_id NULLS FIRST,
              product_name NULLS FIRST)
 """
+
+
+# --------------------------------------------------------------------------- exports
+
+
+def label_order_lines(export: DataFrame) -> DataFrame:
+    """Order lines of an orders export with line total, size label, source tag and date.
+
+    ``price`` becomes ``unit_price``; ``total_price = quantity * unit_price``; a total
+    strictly above 100 is ``Large``, anything else (null included) ``Small``; every row is
+    tagged ``source = 'Online'``. ``order_date`` may arrive typed or as yyyy-MM-dd text.
+    """
+    from brooklet.functions.parsing import parse_date_strict
+
+    date_type = export.schema["order_date"].dataType.simpleString()
+    order_date = F.col("order_date") if date_type == "date" else parse_date_strict(
+        F.col("order_date").cast("string")
+    )
+    typed = export.select(
+        F.col("order_id").try_cast("bigint").alias("order_id"),
+        F.col("customer_id").try_cast("bigint").alias("customer_id"),
+        order_date.alias("order_date"),
+        F.col("product_id").cast("string").alias("product_id"),
+        F.col("product_name").cast("string").alias("product_name"),
+        F.col("quantity").try_cast("int").alias("quantity"),
+        F.col("price").try_cast("double").alias("unit_price"),
+    )
+    total = F.col("quantity") * F.col("unit_price")
+    return typed.select(
+        "*",
+        total.alias("total_price"),
+        F.when(total > 100, "Large").otherwise("Small").alias("order_type"),
+        F.lit("Online").alias("source"),
+    )
+
+
+ORDER_LINE_LABELS_SQL = """
+SELECT order_id, customer_id, order_date, product_id, product_name, quantity,
+       price AS unit_price, quantity * price AS total_price,
+       CASE WHEN quantity * price > 100 THEN 'Large' ELSE 'Small' END AS order_type,
+       'Online' AS source
+FROM shop_orders
+"""
+
+
+def export_summary_single_file(orders: DataFrame, folder: str) -> DataFrame:
+    """Write the per-product summary as exactly one CSV file with a header; read it back."""
+    from brooklet.sources.files import write_single_csv
+
+    summary = product_summary(orders)
+    write_single_csv(summary, folder)
+    return orders.sparkSession.read.schema(summary.schema).option("header", True).option(
+        "multiLine", True
+    ).option("escape", '"').csv(folder)
+
+
+def single_file_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from brooklet.session import scratch_path
+
+    return export_summary_single_file(_orders(spark, tables_dir), scratch_path(spark, "export"))

@@ -33,8 +33,9 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header line and let Spark infer column types.
 
     Inference makes an extra pass over the files; use a declared schema for large inputs.
+    Quotes inside quoted fields are doubled, and quoted fields may span lines.
     """
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -42,12 +43,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
     Quoted fields may span lines, and surrounding spaces inside quotes are kept.
     """
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
 
 
 def read_csv_with_schema(
@@ -61,16 +57,16 @@ def read_csv_with_schema(
 
     Empty unquoted fields are null; quoted empty fields stay empty text.
     """
-    reader = (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
+    return spark.read.csv(
+        path,
+        schema=schema,
+        header=header,
+        escape='"',
+        multiLine=multiline,
+        mode="PERMISSIVE",
+        enforceSchema=not header,
+        timestampFormat=TIMESTAMP_FORMAT,
     )
-    if header:
-        reader = reader.option("enforceSchema", False)
-    return reader.csv(path)
 
 
 def read_json_with_schema(
@@ -94,19 +90,24 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+# Timestamps in CSV text: ISO-8601 with microseconds and the zone offset.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
     """Write CSV files that each start with a header line.
 
     Text with commas, quotes, line breaks or edge spaces is quoted, so it reads back
     unchanged; nulls are written as empty unquoted fields.
     """
-    (
-        df.write.mode(mode)
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+    df.write.csv(
+        path,
+        mode=mode,
+        header=header,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        timestampFormat=TIMESTAMP_FORMAT,
     )
 
 
@@ -127,31 +128,26 @@ def write_table_format(
     A versioned format such as ``delta`` needs its connector on the classpath; without it
     the write fails with a clear message instead of falling back to another format.
     """
-    _require_format(df.sparkSession, fmt)
-    df.write.format(fmt).mode(mode).save(path)
+    try:
+        df.write.format(fmt).mode(mode).save(path)
+    except Exception as exc:
+        _raise_if_missing_connector(exc, fmt)
+        raise
 
 
 def read_table_format(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the current snapshot of a table stored at a path in the given format."""
-    _require_format(spark, fmt)
-    return spark.read.format(fmt).load(path)
-
-
-_CONNECTOR_CLASSES = {
-    "delta": "io.delta.sql.DeltaSparkSessionExtension",
-    "iceberg": "org.apache.iceberg.spark.SparkCatalog",
-}
-
-
-def _require_format(spark: SparkSession, fmt: str) -> None:
-    cls = _CONNECTOR_CLASSES.get(fmt.lower())
-    if cls is None:
-        return
-    jvm = spark.sparkContext._jvm
     try:
-        jvm.java.lang.Class.forName(cls)
+        return spark.read.format(fmt).load(path)
     except Exception as exc:
+        _raise_if_missing_connector(exc, fmt)
+        raise
+
+
+def _raise_if_missing_connector(exc: Exception, fmt: str) -> None:
+    condition = getattr(exc, "getCondition", lambda: None)() or ""
+    if "DATA_SOURCE_NOT_FOUND" in condition or "DATA_SOURCE_NOT_FOUND" in str(exc):
         raise RuntimeError(
-            f"table format '{fmt}' needs its connector jar on the classpath "
-            f"(class {cls} not found); refusing to write another format instead"
+            f"table format '{fmt}' needs its connector on the classpath; "
+            "nothing was written in another format instead"
         ) from exc
