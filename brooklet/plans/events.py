@@ -192,3 +192,68 @@ SELECT json_extract_string(v, '$.event_id') AS event_id,
             THEN TRY_CAST(json_extract(v, '$.value') AS INTEGER) END AS value
 FROM fields
 """
+
+
+# ------------------------------------------------------------------- redelivered copies
+
+
+def first_copies(landed: DataFrame) -> DataFrame:
+    """One row per event id from its first landed copy, with the number of copies.
+
+    The bus redelivers some messages verbatim in later files. The first copy is the one in
+    the earliest file (then the smallest file path); lines without an event id are left
+    out. A max/min over a struct keeps this a plain aggregation, reduced map-side even
+    for an id that is delivered many times.
+    """
+    decoded = landed.select(
+        "source_file", "file_modified", F.from_json("value", EVENT_SCHEMA).alias("m")
+    ).where(F.col("m.event_id").isNotNull())
+    first = F.min(
+        F.struct(
+            "file_modified",
+            "source_file",
+            F.col("m.event_type").alias("event_type"),
+            F.col("m.payload").alias("payload"),
+            F.col("m.event_time").alias("event_time"),
+        )
+    ).alias("first")
+    return decoded.groupBy(F.col("m.event_id").alias("event_id")).agg(
+        first, F.count(F.lit(1)).alias("copies")
+    ).select(
+        "event_id",
+        "first.event_type",
+        parse_iso_timestamp(F.col("first.event_time")).alias("event_time"),
+        "first.source_file",
+        "first.file_modified",
+        "copies",
+    )
+
+
+def events_redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return first_copies(load_table(spark, tables_dir, "landed_messages"))
+
+
+EVENTS_REDELIVERY_DEDUPE_SQL = f"""
+WITH fields AS (
+  SELECT source_file, file_modified,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v
+  FROM landed_messages
+), decoded AS (
+  SELECT source_file, file_modified,
+         json_extract_string(v, '$.event_id') AS event_id,
+         json_extract_string(v, '$.event_type') AS event_type,
+         json_extract_string(v, '$.payload') AS payload,
+         json_extract_string(v, '$.event_time') AS event_time_text
+  FROM fields
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY file_modified, source_file,
+           event_type NULLS FIRST, payload NULLS FIRST, event_time_text NULLS FIRST) AS rn,
+         COUNT(*) OVER (PARTITION BY event_id) AS copies
+  FROM decoded WHERE event_id IS NOT NULL
+)
+SELECT event_id, event_type,
+       CASE WHEN regexp_matches(event_time_text, '{_ISO}')
+            THEN CAST(TRY_CAST(event_time_text AS TIMESTAMPTZ) AS TIMESTAMP) END AS event_time,
+       source_file, file_modified, copies
+FROM ranked WHERE rn = 1
+"""

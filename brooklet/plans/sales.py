@@ -102,8 +102,10 @@ def top_products_per_day(gold: DataFrame, k: int = 3) -> DataFrame:
 def latest_record_per_sale(records: DataFrame) -> DataFrame:
     """One row per sale id, from the latest file that carried it.
 
-    Latest means greatest ``file_modified``, then greatest ``source_file``. Computed as a
-    max over a struct, so a hot sale id is reduced map-side like any other aggregate.
+    Latest means greatest ``file_modified``, then greatest ``source_file``; differing
+    records of one sale id in the same file are decided by their greatest field values.
+    Computed as a max over a struct, so a hot sale id is reduced map-side like any other
+    aggregate.
     """
     best = F.max(
         F.struct(
@@ -129,7 +131,9 @@ SALES_REDROP_DEDUPE_SQL = """
 SELECT sale_id, product_id, price, quantity, sale_date, source_file, file_modified
 FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY sale_id
-                               ORDER BY file_modified DESC, source_file DESC) AS rn
+                               ORDER BY file_modified DESC, source_file DESC,
+                                        product_id DESC NULLS LAST, price DESC NULLS LAST,
+                                        quantity DESC NULLS LAST, sale_date DESC NULLS LAST) AS rn
   FROM sale_records
 ) WHERE rn = 1
 """
@@ -244,3 +248,28 @@ SELECT sale_date, product_id, total_revenue, revenue_rank FROM (
   WHERE sale_date IS NOT NULL AND product_id IS NOT NULL AND total_revenue IS NOT NULL
 ) WHERE revenue_rank <= 3
 """
+
+
+def rule_failures_by_file(records: DataFrame) -> DataFrame:
+    """Per dropped file (its current version): records and failed counts of each rule."""
+    latest = records.groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
+    current = records.join(latest, ["source_file", "file_modified"], "left_semi")
+    failed = [
+        F.count_if(~F.coalesce(F.expr(rule), F.lit(False))).alias(f"failed_{name}")
+        for name, rule in SALES_RULES.items()
+    ]
+    return current.groupBy("source_file").agg(F.count(F.lit(1)).alias("records"), *failed)
+
+
+def sales_rule_failures_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_failures_by_file(load_table(spark, tables_dir, "sale_records"))
+
+
+SALES_RULE_FAILURES_BY_FILE_SQL = """
+SELECT source_file, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE NOT COALESCE(price > 0, FALSE)) AS failed_positive_price,
+       COUNT(*) FILTER (WHERE product_id IS NULL) AS failed_non_null_product
+FROM sale_records r
+WHERE file_modified = (SELECT MAX(file_modified) FROM sale_records x WHERE x.source_file = r.source_file)
+GROUP BY source_file
+"""
