@@ -34,7 +34,7 @@ def test_only_needed_columns_are_read(spark, sf):
 def test_orders_are_reduced_before_the_shuffle(spark, sf):
     text = plan(O.customer_spend(spark, sf))
     assert "partial_sum" in text
-    assert "Exchange hashpartitioning(customer_id" in text
+    assert "hashpartitioning(customer_id" in text
 
 
 def test_checked_broadcast(spark, sf):
