@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import time
 
 import pytest
 
@@ -118,3 +119,34 @@ def test_schema_store_merge_and_fail(spark, dirs):
         key=lambda r: (r[0] is None, r[0] or ""),
     )
     assert rows == [("1", "x", None), ("2", "y", "true"), (None, None, None)]
+
+
+def test_continuous_events_job(spark, dirs):
+    from brooklet.plans import events
+    from brooklet.streaming.events import start_events_layers
+    from brooklet.streaming.files import run_for
+
+    for table in (events.BRONZE_TABLE, events.SILVER_TABLE, events.GOLD_TABLE):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    # Made-up bus messages: two hours of one event type, then a much later event that
+    # moves the watermark past both hours; one truncated line.
+    lines = [
+        '{"event_id":"a","event_type":"view","event_time":"2024-01-01T10:05:00Z"}',
+        '{"event_id":"b","event_type":"view","event_time":"2024-01-01T11:10:00Z"}',
+        '{"event_id":"c","event_ty',
+    ]
+    put(dirs["land"], "h/10/a.json", lines, 1_700_000_000)
+    put(dirs["land"], "h/13/b.json", ['{"event_id":"d","event_type":"view","event_time":"2024-01-01T13:00:00Z"}'], 1_700_000_100)
+    queries = start_events_layers(spark, dirs["land"], dirs["ck"], interval="1 second", files_per_batch=1)
+    try:
+        start = time.monotonic()
+        while time.monotonic() - start < 120:
+            if spark.table(events.GOLD_TABLE).count() >= 2:
+                break
+            time.sleep(1)
+    finally:
+        run_for(queries, 0)
+    assert spark.table(events.BRONZE_TABLE).count() == 4
+    assert spark.table(events.SILVER_TABLE).where("event_id IS NULL").count() == 1
+    gold = sorted((r["hour"].hour, r["events_per_hour"]) for r in spark.table(events.GOLD_TABLE).collect())
+    assert gold == [(10, 1), (11, 1)]
