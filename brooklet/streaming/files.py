@@ -17,6 +17,7 @@ ingestion job needs:
 
 from __future__ import annotations
 
+import datetime
 import json
 import time
 from dataclasses import dataclass
@@ -175,90 +176,116 @@ class SchemaChangedError(RuntimeError):
 
 
 class SchemaStore:
-    """A schema kept as JSON at a caller-given location (any Hadoop file system)."""
+    """A schema kept as JSON at a caller-given location (any Hadoop file system).
+
+    Next to the schema it keeps how far inference has read: the latest modification time
+    of the files it looked at, so a later inference only reads files that landed since.
+    """
 
     def __init__(self, location: str):
         self.location = location.rstrip("/") + "/schema"
 
-    def load(self, spark: SparkSession) -> StructType | None:
+    def load_entry(self, spark: SparkSession) -> tuple[StructType, int | None] | None:
         text = _read_text(spark, self.location)
-        return StructType.fromJson(json.loads(text)) if text else None
+        if not text:
+            return None
+        entry = json.loads(text)
+        return StructType.fromJson(entry["schema"]), entry.get("read_through")
 
-    def save(self, spark: SparkSession, schema: StructType) -> None:
-        _write_text(spark, self.location, schema.json())
+    def load(self, spark: SparkSession) -> StructType | None:
+        entry = self.load_entry(spark)
+        return entry[0] if entry else None
 
+    def save(self, spark: SparkSession, schema: StructType, read_through: int | None = None) -> None:
+        entry = {"schema": json.loads(schema.json()), "read_through": read_through}
+        _write_text(spark, self.location, json.dumps(entry))
 
-def json_field_order(spark: SparkSession, path: str, recursive: bool = True) -> list[str]:
-    """Top-level field names of every valid JSON object line under ``path``.
 
-    Fields are ordered by their mean position within the lines, then by name. Lines that
-    are not JSON objects contribute nothing. Runs as one distributed aggregation.
+@dataclass(frozen=True)
+class Inferred:
+    schema: StructType
+    # Latest modification time (microseconds) of the files read, None if none was read.
+    read_through: int | None
+
+
+def infer_json_schema(
+    spark: SparkSession,
+    path: str,
+    typed: bool = False,
+    recursive: bool = True,
+    since: int | None = None,
+) -> Inferred:
+    """Infer the landed JSON lines' schema from the files under ``path``.
+
+    Untyped (the default) makes every top-level field text; typed uses Spark's JSON type
+    inference. Fields are ordered by their mean position within the lines, then by name;
+    lines that are not JSON objects contribute nothing. With ``since`` only files
+    modified after that time (microseconds) are read; older files are pruned by the scan
+    before any byte is read. One distributed aggregation.
     """
-    lines = spark.read.option("recursiveFileLookup", recursive).option("lineSep", "\n").text(path)
+    lines = spark.read.text(path, recursiveFileLookup=recursive, lineSep="\n").select(
+        "value", F.unix_micros("_metadata.file_modification_time").alias("mtime")
+    )
+    if since is not None:
+        lines = lines.where(F.col("mtime") > F.lit(since))
     keys = (
-        lines.select(F.posexplode(F.json_object_keys("value")).alias("pos", "key"))
+        lines.select("mtime", F.posexplode(F.json_object_keys("value")).alias("pos", "key"))
         .groupBy("key")
-        .agg(F.avg("pos").alias("at"))
+        .agg(F.avg("pos").alias("at"), F.max("mtime").alias("mtime"))
         .orderBy("at", "key")
+        .collect()
     )
-    return [r["key"] for r in keys.collect()]
-
-
-def infer_json_schema(
-    spark: SparkSession, path: str, typed: bool = False, recursive: bool = True
-) -> StructType:
-    """Infer the landed JSON lines' schema.
-
-    Untyped (the default) makes every top-level field text; typed uses Spark's JSON
-    type inference. Field order follows :func:`json_field_order`.
-    """
-    order = json_field_order(spark, path, recursive)
+    order = [r["key"] for r in keys]
+    read_through = max((r["mtime"] for r in keys), default=None)
     if not typed:
-        return StructType([StructField(name, StringType()) for name in order])
-    inferred = (
-        spark.read.option("recursiveFileLookup", recursive).json(path).schema
-    )
-    by_name = {f.name: f for f in inferred.fields if f.name != "_corrupt_record"}
-    return StructType([by_name[n] for n in order if n in by_name])
+        return Inferred(StructType([StructField(n, StringType()) for n in order]), read_through)
+    reader = spark.read.option("recursiveFileLookup", recursive)
+    if since is not None:
+        after = datetime.datetime.fromtimestamp(since // 1_000_000, datetime.timezone.utc)
+        reader = reader.option("modifiedAfter", after.strftime("%Y-%m-%dT%H:%M:%S"))
+    typed_schema = reader.json(path).schema
+    by_name = {f.name: f for f in typed_schema.fields if f.name != "_corrupt_record"}
+    return Inferred(StructType([by_name[n] for n in order if n in by_name]), read_through)
 
 
 def stored_or_inferred_schema(
     spark: SparkSession, path: str, store: SchemaStore, typed: bool = False
 ) -> StructType:
     """The stored schema; at the first start, infer it from ``path`` and store it."""
-    schema = store.load(spark)
-    if schema is None:
-        schema = infer_json_schema(spark, path, typed)
-        store.save(spark, schema)
-    return schema
+    entry = store.load_entry(spark)
+    if entry is not None:
+        return entry[0]
+    inferred = infer_json_schema(spark, path, typed)
+    store.save(spark, inferred.schema, inferred.read_through)
+    return inferred.schema
 
 
 def evolve_schema(
     spark: SparkSession, path: str, store: SchemaStore, policy: str = "merge", typed: bool = False
 ) -> StructType:
-    """Compare the stored schema with the files now present and apply ``policy``.
+    """Compare the stored schema with the files landed since and apply ``policy``.
 
     ``merge`` appends new fields after the stored ones and stores the result; ``fail``
     raises :class:`SchemaChangedError` naming the new fields. A field whose type changed
-    always fails.
+    always fails. Only files modified after the last inference are read.
     """
     stored = stored_or_inferred_schema(spark, path, store, typed)
-    current = infer_json_schema(spark, path, typed)
+    _, read_through = store.load_entry(spark)
+    current = infer_json_schema(spark, path, typed, since=read_through)
     known = {f.name: f for f in stored.fields}
-    changed = [f.name for f in current.fields if f.name in known and known[f.name].dataType != f.dataType]
+    changed = [
+        f.name for f in current.schema.fields if f.name in known and known[f.name].dataType != f.dataType
+    ]
     if changed:
         raise SchemaChangedError(f"fields changed type: {', '.join(changed)}")
-    new = [f for f in current.fields if f.name not in known]
-    if not new:
-        return stored
-    if policy == "fail":
-        raise SchemaChangedError(
-            "new fields in landed files: " + ", ".join(f.name for f in new)
-        )
-    if policy != "merge":
+    new = [f for f in current.schema.fields if f.name not in known]
+    if new and policy == "fail":
+        raise SchemaChangedError("new fields in landed files: " + ", ".join(f.name for f in new))
+    if policy not in ("merge", "fail"):
         raise ValueError(f"unknown schema policy: {policy}")
     merged = StructType(list(stored.fields) + new)
-    store.save(spark, merged)
+    latest = max((t for t in (read_through, current.read_through) if t is not None), default=None)
+    store.save(spark, merged, latest)
     return merged
 
 

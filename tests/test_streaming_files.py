@@ -150,3 +150,17 @@ def test_continuous_events_job(spark, dirs):
     assert spark.table(events.SILVER_TABLE).where("event_id IS NULL").count() == 1
     gold = sorted((r["hour"].hour, r["events_per_hour"]) for r in spark.table(events.GOLD_TABLE).collect())
     assert gold == [(10, 1), (11, 1)]
+
+
+def test_inference_reads_only_files_landed_since(spark, dirs):
+    from brooklet.streaming.files import infer_json_schema
+
+    put(dirs["land"], "a.json", ['{"n": 1, "s": "x"}'], 1_700_000_000)
+    first = infer_json_schema(spark, dirs["land"], typed=True)
+    assert [(f.name, f.dataType.simpleString()) for f in first.schema.fields] == [("n", "bigint"), ("s", "string")]
+    assert first.read_through == 1_700_000_000 * 1_000_000
+    put(dirs["land"], "b.json", ['{"n": 2, "s": "y", "t": 1.5}'], 1_700_000_100)
+    later = infer_json_schema(spark, dirs["land"], typed=True, since=first.read_through)
+    assert later.schema.fieldNames() == ["n", "s", "t"]
+    assert later.read_through == 1_700_000_100 * 1_000_000
+    assert infer_json_schema(spark, dirs["land"], since=later.read_through).schema.fieldNames() == []
