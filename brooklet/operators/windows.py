@@ -33,6 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Rows one task of the scan holds at once; a few hundred MB of Arrow data for order lines.
+ROWS_PER_PARTITION = 2_000_000
+
+
 @dataclass(frozen=True)
 class ScanNames:
     """Output column names of :func:`ordered_group_scan`."""
@@ -53,16 +57,24 @@ def ordered_group_scan(
     sum_of: str,
     names: ScanNames = ScanNames(),
     num_partitions: int | None = None,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Per group, ranks, neighbour values and a running sum, in ascending nulls-first order.
 
     ``rank`` and ``dense_rank`` look at ``order`` only, so equal values tie; the other
     columns follow the full order (``order`` then ``tie_breakers``). Rows that are equal
     in every sort column are interchangeable.
+
+    Each task holds one range partition in Arrow memory, so unless ``num_partitions`` is
+    given the partition count follows the row count: at least the session's shuffle
+    partitions, and enough that a partition holds about ``rows_per_partition`` rows.
     """
     spark = df.sparkSession
     keys = [F.col(c).asc_nulls_first() for c in [group, order, *tie_breakers]]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        -(-df.count() // rows_per_partition),
+    )
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     # Both passes must read the very same partitions: materialise them once.
     sorted_parts = ranged.checkpoint(eager=True)

@@ -26,10 +26,15 @@ def _rows(seed: int, n: int):
     return rows
 
 
-@pytest.mark.parametrize("seed,parts", [(1, 3), (2, 7), (3, 16)])
-def test_scan_equals_window(spark, seed, parts):
+@pytest.mark.parametrize(
+    "seed,parts,rows_per_part", [(1, 3, None), (2, 7, None), (3, 16, None), (4, None, 40)]
+)
+def test_scan_equals_window(spark, seed, parts, rows_per_part):
     df = spark.createDataFrame(_rows(seed, 600), "k bigint, g bigint, d date, v double")
-    got = ordered_group_scan(df, "g", "d", ["k", "v"], "v", num_partitions=parts)
+    sizing = {"num_partitions": parts} if parts else {"rows_per_partition": rows_per_part}
+    got = ordered_group_scan(df, "g", "d", ["k", "v"], "v", **sizing)
+    if rows_per_part:
+        assert got.rdd.getNumPartitions() >= 600 // rows_per_part
     full = Window.partitionBy("g").orderBy(
         F.col("d").asc_nulls_first(), F.col("k").asc_nulls_first(), F.col("v").asc_nulls_first()
     )
