@@ -10,11 +10,14 @@ and running-sum columns instead with a *global range-partitioned sort*:
    checkpoint folder so both passes below see identical partitions.
 2. A first Arrow pass reports, per partition, only the group pieces that touch its two
    edges (at most two rows per partition).
-3. The driver folds those pieces into per-piece offsets; their number is bounded by twice
-   the partition count, never by the data.
-4. A second Arrow pass computes the columns locally and adds the offsets, so no row moves
+3. The driver folds those pieces into the state each partition starts from; their
+   number is bounded by twice the partition count, never by the data.
+4. A second Arrow pass computes the columns, continuing from that state, so no row moves
    again.
 
+Both passes stream through a partition one Arrow batch at a time, carrying the values of
+the last row from batch to batch, so a task's memory does not grow with its partition.
+
 Results equal ``Window.partitionBy(group).orderBy(order, *tie_breakers)`` with
 ``row_number``, ``rank``/``dense_rank`` over the order key alone, ``lag``/``lead`` of the
 order key and a ROWS running sum.
@@ -22,7 +25,7 @@ order key and a ROWS running sum.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -32,8 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-# Rows one task of the scan holds at once; a few hundred MB of Arrow data for order lines.
+# Rows one partition of the scan should hold; sets the partition count from the data.
 ROWS_PER_PARTITION = 2_000_000
 
 
@@ -49,6 +51,19 @@ class ScanNames:
     running_sum: str = "running_sum"
 
 
+@dataclass(frozen=True)
+class _State:
+    """Window values of the last row seen, continued by the next row of its group."""
+
+    group: object  # raw group value (None for the null group)
+    order: object  # raw order value of the row
+    row_number: int
+    rank: int
+    dense: int
+    total: float
+    count: int
+
+
 def ordered_group_scan(
     df: DataFrame,
     group: str,
@@ -65,9 +80,9 @@ def ordered_group_scan(
     columns follow the full order (``order`` then ``tie_breakers``). Rows that are equal
     in every sort column are interchangeable.
 
-    Each task holds one range partition in Arrow memory, so unless ``num_partitions`` is
-    given the partition count follows the row count: at least the session's shuffle
-    partitions, and enough that a partition holds about ``rows_per_partition`` rows.
+    Unless ``num_partitions`` is given the partition count follows the row count: at
+    least the session's shuffle partitions, and enough that a partition holds about
+    ``rows_per_partition`` rows.
     """
     spark = df.sparkSession
     keys = [F.col(c).asc_nulls_first() for c in [group, order, *tie_breakers]]
@@ -84,61 +99,71 @@ def ordered_group_scan(
         [
             T.StructField("part", T.IntegerType()),
             T.StructField("edge", T.StringType()),
-            T.StructField("g_null", T.BooleanType()),
-            T.StructField("g_key", df.schema[group].dataType),
+            T.StructField("group", df.schema[group].dataType),
+            T.StructField("first_order", order_type),
+            T.StructField("last_order", order_type),
             T.StructField("rows", T.LongType()),
-            T.StructField("sum", T.DoubleType()),
-            T.StructField("sum_count", T.LongType()),
-            T.StructField("first_null", T.BooleanType()),
-            T.StructField("first_key", order_type),
-            T.StructField("last_null", T.BooleanType()),
-            T.StructField("last_key", order_type),
-            T.StructField("last_ties", T.LongType()),
+            T.StructField("last_rank", T.LongType()),
             T.StructField("distinct", T.LongType()),
+            T.StructField("total", T.DoubleType()),
+            T.StructField("count", T.LongType()),
         ]
     )
+    arrow_pieces = _arrow(piece_schema)
 
     def report_edges(batches):
-        table = _table(batches)
-        if table.num_rows == 0:
-            return
-        stats = _LocalStats(table, group, order, sum_of)
         part = TaskContext.get().partitionId()
-        for edge, (lo, hi) in stats.edge_pieces().items():
-            yield pa.RecordBatch.from_pylist([stats.piece(part, edge, lo, hi)], schema=_arrow(piece_schema))
-
-    pieces = sorted_parts.mapInArrow(report_edges, piece_schema).collect()
-    fixes = _fold_pieces(pieces)
-
-    out_fields = list(df.schema.fields) + [
-        T.StructField(names.row_number, T.IntegerType()),
-        T.StructField(names.rank, T.IntegerType()),
-        T.StructField(names.dense_rank, T.IntegerType()),
-        T.StructField(names.previous, order_type),
-        T.StructField(names.next, order_type),
-        T.StructField(names.running_sum, T.DoubleType()),
-    ]
-    out_schema = T.StructType(out_fields)
+        first = None  # the piece that starts the partition, once it has ended
+        current = None  # the piece in progress
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            chunk = _Chunk(batch, group, order, sum_of, _state_of(current))
+            for lo, hi in chunk.pieces():
+                if current is not None and lo == 0 and chunk.continues:
+                    current = dict(chunk.summary(0, hi), first_order=current["first_order"])
+                else:
+                    if current is not None and first is None:
+                        first = current
+                    current = chunk.summary(lo, hi)
+        if current is None:
+            return
+        rows = [dict(first or current, part=part, edge="first"), dict(current, part=part, edge="last")]
+        yield pa.RecordBatch.from_pylist(rows, schema=arrow_pieces)
+
+    pieces = [p.asDict() for p in sorted_parts.mapInArrow(report_edges, piece_schema).collect()]
+    starts, nexts = _fold_pieces(pieces)
+
+    out_schema = T.StructType(
+        list(df.schema.fields)
+        + [
+            T.StructField(names.row_number, T.IntegerType()),
+            T.StructField(names.rank, T.IntegerType()),
+            T.StructField(names.dense_rank, T.IntegerType()),
+            T.StructField(names.previous, order_type),
+            T.StructField(names.next, order_type),
+            T.StructField(names.running_sum, T.DoubleType()),
+        ]
+    )
     arrow_out = _arrow(out_schema)
 
     def finish(batches):
-        table = _table(batches)
-        if table.num_rows == 0:
-            return
         part = TaskContext.get().partitionId()
-        stats = _LocalStats(table, group, order, sum_of)
-        cols = stats.columns(fixes.get((part, "first")), fixes.get((part, "last")))
-        arrays = [table.column(i).combine_chunks() for i in range(table.num_columns)]
-        arrays += [
-            pa.array(cols["row_number"], pa.int32()),
-            pa.array(cols["rank"], pa.int32()),
-            pa.array(cols["dense_rank"], pa.int32()),
-            cols["previous"],
-            cols["next"],
-            pa.array(cols["running_sum"], pa.float64(), mask=cols["running_null"]),
-        ]
-        result = pa.Table.from_arrays(arrays, schema=arrow_out)
-        yield from result.to_batches(max_chunksize=10_000)
+        state = starts.get(part)
+        held = None  # the last output row, waiting for the row after it
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            chunk = _Chunk(batch, group, order, sum_of, state)
+            out = chunk.output(batch, arrow_out)
+            if held is not None:
+                following = chunk.order_arr[0].as_py() if chunk.continues else None
+                yield from _with_next(held, following, names.next).to_batches()
+            yield from out.slice(0, out.num_rows - 1).to_batches()
+            held = out.slice(out.num_rows - 1)
+            state = chunk.last_state()
+        if held is not None:
+            yield from _with_next(held, nexts.get(part), names.next).to_batches()
 
     return sorted_parts.mapInArrow(finish, out_schema)
 
@@ -152,13 +177,6 @@ def _arrow(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
-def _table(batches) -> pa.Table:
-    batches = list(batches)
-    if not batches:
-        return pa.table({})
-    return pa.Table.from_batches(batches).combine_chunks()
-
-
 def _keys(arr: pa.Array):
     """(is_null, comparable values) of an Arrow array."""
     nulls = arr.is_null().to_numpy(zero_copy_only=False)
@@ -175,13 +193,22 @@ def _keys(arr: pa.Array):
     return nulls, values
 
 
-def _same_as_previous(nulls, values):
-    """Boolean array: row i equals row i-1 (nulls equal each other); row 0 is False."""
+def _key_of(value, typ: pa.DataType):
+    nulls, values = _keys(pa.array([value], type=typ))
+    return bool(nulls[0]), values[0]
+
+
+def _same_as_previous(nulls, values, before=None):
+    """Row i equals row i-1 (nulls equal each other); row 0 is compared with ``before``,
+    a (null, value) pair, or is False when there is none."""
     same = np.zeros(len(nulls), dtype=bool)
     if len(nulls) > 1:
         both_null = nulls[1:] & nulls[:-1]
         both_set = ~nulls[1:] & ~nulls[:-1]
         same[1:] = both_null | (both_set & (values[1:] == values[:-1]))
+    if before is not None and len(nulls):
+        b_null, b_value = before
+        same[0] = bool((nulls[0] and b_null) or (not nulls[0] and not b_null and values[0] == b_value))
     return same
 
 
@@ -190,191 +217,159 @@ def _segment_starts(starts):
     return np.maximum.accumulate(np.where(starts, idx, 0))
 
 
-class _LocalStats:
-    """Window columns of one sorted partition, before cross-partition offsets."""
+def _state_of(piece: dict | None) -> _State | None:
+    """The state after the last row of a reported piece."""
+    if piece is None:
+        return None
+    return _State(
+        group=piece["group"],
+        order=piece["last_order"],
+        row_number=piece["rows"],
+        rank=piece["last_rank"],
+        dense=piece["distinct"],
+        total=piece["total"],
+        count=piece["count"],
+    )
 
-    def __init__(self, table: pa.Table, group: str, order: str, sum_of: str):
-        self.table = table
-        self.order_arr = table.column(order).combine_chunks()
-        self.g_arr = table.column(group).combine_chunks()
-        g_null, g_val = _keys(self.g_arr)
-        o_null, o_val = _keys(self.order_arr)
-        v_arr = table.column(sum_of).combine_chunks()
-        v_null = v_arr.is_null().to_numpy(zero_copy_only=False)
-        v_val = v_arr.cast(pa.float64()).fill_null(0.0).to_numpy(zero_copy_only=False)
-        n = table.num_rows
-        self.n = n
-        self.g_null, self.g_val = g_null, g_val
-        self.o_null, self.o_val = o_null, o_val
 
-        same_group = _same_as_previous(g_null, g_val)
-        same_order = _same_as_previous(o_null, o_val)
+class _Chunk:
+    """Window values of one Arrow batch, continuing from the state of the row before it."""
+
+    def __init__(self, batch, group: str, order: str, sum_of: str, state: _State | None):
+        self.order_arr = batch.column(batch.schema.get_field_index(order))
+        self.group_arr = batch.column(batch.schema.get_field_index(group))
+        values_arr = batch.column(batch.schema.get_field_index(sum_of))
+        n = batch.num_rows
+        g_null, g_val = _keys(self.group_arr)
+        o_null, o_val = _keys(self.order_arr)
+        g_before = _key_of(state.group, self.group_arr.type) if state else None
+        o_before = _key_of(state.order, self.order_arr.type) if state else None
+        same_group = _same_as_previous(g_null, g_val, g_before)
+        same_order = _same_as_previous(o_null, o_val, o_before)
+        self.continues = bool(state is not None and same_group[0])
         group_start = ~same_group
         tie_start = group_start | ~same_order
-        self.group_start = group_start
-        self.tie_start = tie_start
         g_first = _segment_starts(group_start)
         t_first = _segment_starts(tie_start)
-        idx = np.arange(n)
-        self.g_first = g_first
-        self.row_number = idx - g_first + 1
-        self.rank = self.row_number[t_first]
+        row_number = np.arange(n) - g_first + 1
+        rank = row_number[t_first]
         tie_cum = np.cumsum(tie_start)
-        self.dense = tie_cum - tie_cum[g_first] + 1
-        # Running sums restart at each group; computed per group to keep them exact.
-        group_id = np.cumsum(group_start) - 1
-        self.group_id = group_id
-        vals = np.where(v_null, 0.0, v_val)
+        dense = tie_cum - tie_cum[g_first] + 1
+        group_id = np.cumsum(group_start)
+        v_null = values_arr.is_null().to_numpy(zero_copy_only=False)
+        values = values_arr.cast(pa.float64()).fill_null(0.0).to_numpy(zero_copy_only=False)
         present = (~v_null).astype(np.int64)
-        self.running = pd.Series(vals).groupby(group_id).cumsum().to_numpy()
-        self.running_count = pd.Series(present).groupby(group_id).cumsum().to_numpy()
-        self.values = vals
-        self.present = present
-
-    def edge_pieces(self):
-        bounds = np.flatnonzero(self.group_start).tolist() + [self.n]
-        first = (bounds[0], bounds[1])
-        last = (bounds[-2], bounds[-1])
-        return {"first": first, "last": last}
-
-    def piece(self, part, edge, lo, hi):
-        hi_row = hi - 1
-        last_ties = int(np.count_nonzero(
-            (self.o_null[lo:hi] == self.o_null[hi_row]) & (self.o_null[lo:hi] | (self.o_val[lo:hi] == self.o_val[hi_row]))
-        ))
+        total = pd.Series(np.where(v_null, 0.0, values)).groupby(group_id).cumsum().to_numpy()
+        count = pd.Series(present).groupby(group_id).cumsum().to_numpy()
+        if self.continues:
+            head = group_id == 0
+            in_first_tie = head & (t_first == 0) & (not tie_start[0])
+            rank = np.where(in_first_tie, state.rank, np.where(head, rank + state.row_number, rank))
+            row_number = np.where(head, row_number + state.row_number, row_number)
+            dense = np.where(head, dense + state.dense - (0 if tie_start[0] else 1), dense)
+            total = np.where(head, total + state.total, total)
+            count = np.where(head, count + state.count, count)
+        self.group_start = group_start
+        self.row_number, self.rank, self.dense = row_number, rank, dense
+        self.total, self.count = total, count
+        self.state = state
+        self.n = n
+
+    def pieces(self):
+        """(lo, hi) row ranges of the groups in this batch, in order."""
+        bounds = np.flatnonzero(self.group_start).tolist()
+        if not bounds or bounds[0] != 0:
+            bounds = [0] + bounds
+        return list(zip(bounds, bounds[1:] + [self.n]))
+
+    def summary(self, lo: int, hi: int) -> dict:
+        last = hi - 1
         return {
-            "part": part,
-            "edge": edge,
-            "g_null": bool(self.g_null[lo]),
-            "g_key": self.g_arr[lo].as_py(),
-            "rows": hi - lo,
-            "sum": float(self.running[hi_row]),
-            "sum_count": int(self.running_count[hi_row]),
-            "first_null": bool(self.o_null[lo]),
-            "first_key": self.order_arr[lo].as_py(),
-            "last_null": bool(self.o_null[hi_row]),
-            "last_key": self.order_arr[hi_row].as_py(),
-            "last_ties": last_ties,
-            "distinct": int(self.dense[hi_row]),
+            "group": self.group_arr[lo].as_py(),
+            "first_order": self.order_arr[lo].as_py(),
+            "last_order": self.order_arr[last].as_py(),
+            "rows": int(self.row_number[last]),
+            "last_rank": int(self.rank[last]),
+            "distinct": int(self.dense[last]),
+            "total": float(self.total[last]),
+            "count": int(self.count[last]),
         }
 
-    def columns(self, first_fix, last_fix):
+    def last_state(self) -> _State:
+        return _state_of(self.summary(self.n - 1, self.n))
+
+    def output(self, batch, arrow_out: pa.Schema) -> pa.Table:
         n = self.n
-        row_number = self.row_number.copy()
-        rank = self.rank.copy()
-        dense = self.dense.copy()
-        running = self.running.copy()
-        running_count = self.running_count.copy()
         prev_idx = np.arange(n) - 1
         prev_idx[self.group_start] = -1
+        previous = self.order_arr.take(pa.array(prev_idx, mask=prev_idx < 0))
+        if self.continues:
+            previous = pa.concat_arrays(
+                [pa.array([self.state.order], type=self.order_arr.type), previous.slice(1)]
+            )
         next_idx = np.arange(n) + 1
-        ends = np.zeros(n, dtype=bool)
+        ends = np.ones(n, dtype=bool)
         ends[:-1] = self.group_start[1:]
-        ends[-1] = True
         next_idx[ends] = -1
-        previous = self.order_arr.take(pa.array(prev_idx, mask=prev_idx < 0))
         following = self.order_arr.take(pa.array(next_idx, mask=next_idx < 0))
+        arrays = [batch.column(i) for i in range(batch.num_columns)] + [
+            pa.array(self.row_number, pa.int32()),
+            pa.array(self.rank, pa.int32()),
+            pa.array(self.dense, pa.int32()),
+            previous,
+            following,
+            pa.array(self.total, pa.float64(), mask=self.count == 0),
+        ]
+        return pa.Table.from_arrays(arrays, schema=arrow_out)
 
-        if first_fix is not None:
-            bounds = self.edge_pieces()["first"]
-            lo, hi = bounds
-            sl = slice(lo, hi)
-            ties_first = self.rank[sl] == 1
-            row_number[sl] += first_fix["rows"]
-            rank[sl] = np.where(
-                ties_first, 1 + first_fix["rows"] - first_fix["tie_carry"], rank[sl] + first_fix["rows"]
-            )
-            dense[sl] += first_fix["distinct"] - first_fix["overlap"]
-            running[sl] += first_fix["sum"]
-            running_count[sl] += first_fix["sum_count"]
-            previous = _replace(previous, lo, first_fix["prev_key"], self.order_arr.type)
-        if last_fix is not None and last_fix.get("has_next"):
-            previous_last = self.n - 1
-            following = _replace(following, previous_last, last_fix["next_key"], self.order_arr.type)
-        return {
-            "row_number": row_number,
-            "rank": rank,
-            "dense_rank": dense,
-            "previous": previous,
-            "next": following,
-            "running_sum": running,
-            "running_null": running_count == 0,
-        }
+
+def _with_next(row: pa.Table, value, column: str) -> pa.Table:
+    idx = row.schema.get_field_index(column)
+    field = row.schema.field(idx)
+    return row.set_column(idx, field, pa.array([value], type=field.type))
 
 
-def _replace(arr: pa.Array, pos: int, value, typ) -> pa.Array:
-    pieces = [arr.slice(0, pos), pa.array([value], type=typ), arr.slice(pos + 1)]
-    return pa.concat_arrays(pieces)
+def _same_value(a, b) -> bool:
+    return (a is None and b is None) or (a is not None and b is not None and a == b)
 
 
-def _fold_pieces(pieces) -> dict:
-    """Offsets for each partition edge piece from the pieces of the same group before it.
+def _fold_pieces(pieces: list[dict]) -> tuple[dict, dict]:
+    """Start states and look-ahead values per partition from the edge pieces.
 
-    Returns ``{(part, "first"): {...}, (part, "last"): {...}}`` with the number of rows,
-    value sum, distinct order values and trailing ties that precede a ``first`` piece,
-    and the first order value that follows a ``last`` piece.
+    Returns ``starts`` (partition -> state of the row just before it, when the
+    partition's first group began earlier) and ``nexts`` (partition -> order value of the
+    row just after it, when its last group goes on in a later partition).
     """
-    fixes: dict = {}
     by_part: dict = {}
     for p in pieces:
         by_part.setdefault(p["part"], {})[p["edge"]] = p
-    parts = sorted(by_part)
-    carry = None  # running totals of the group whose piece ended the previous partition
-    prev_last_piece = None
-    for part in parts:
-        first = by_part[part]["first"]
-        last = by_part[part]["last"]
-        same_group = (
-            carry is not None
-            and carry["g_null"] == first["g_null"]
-            and (first["g_null"] or carry["g_key"] == first["g_key"])
-        )
-        if same_group:
-            overlap = carry["tail_null"] == first["first_null"] and (
-                first["first_null"] or carry["tail_key"] == first["first_key"]
+    starts: dict = {}
+    nexts: dict = {}
+    carry: _State | None = None  # state after the last row of the previous partition
+    previous_part = None
+    for part in sorted(by_part):
+        first, last = by_part[part]["first"], by_part[part]["last"]
+        continues = carry is not None and _same_value(carry.group, first["group"])
+        if continues:
+            starts[part] = carry
+            nexts[previous_part] = first["first_order"]
+        if continues and _same_value(first["group"], last["group"]):
+            # The whole partition continues one group: add its rows to the carry.
+            whole_tie = _same_value(carry.order, first["first_order"]) and _same_value(
+                first["first_order"], last["last_order"]
             )
-            fixes[(part, "first")] = {
-                "rows": carry["rows"],
-                "sum": carry["sum"],
-                "sum_count": carry["sum_count"],
-                "distinct": carry["distinct"],
-                "overlap": 1 if overlap else 0,
-                "tie_carry": carry["tail_ties"] if overlap else 0,
-                "prev_key": carry["tail_key"],
-            }
-            fixes[(prev_last_piece, "last")] = {"has_next": True, "next_key": first["first_key"]}
-        # Totals of the group that ends this partition, including earlier pieces.
-        whole = first is last or (
-            first["g_null"] == last["g_null"] and (first["g_null"] or first["g_key"] == last["g_key"])
-        )
-        if whole and same_group:
-            overlap = fixes[(part, "first")]["overlap"]
-            single_value = first["first_null"] == first["last_null"] and (
-                first["first_null"] or first["first_key"] == first["last_key"]
+            carry = replace(
+                carry,
+                order=last["last_order"],
+                row_number=carry.row_number + last["rows"],
+                rank=carry.rank if whole_tie else carry.row_number + last["last_rank"],
+                dense=carry.dense
+                + last["distinct"]
+                - (1 if _same_value(carry.order, first["first_order"]) else 0),
+                total=carry.total + last["total"],
+                count=carry.count + last["count"],
             )
-            tail_ties = last["last_ties"] + (carry["tail_ties"] if (overlap and single_value) else 0)
-            carry = {
-                "g_null": last["g_null"],
-                "g_key": last["g_key"],
-                "rows": carry["rows"] + last["rows"],
-                "sum": carry["sum"] + last["sum"],
-                "sum_count": carry["sum_count"] + last["sum_count"],
-                "distinct": carry["distinct"] + last["distinct"] - overlap,
-                "tail_null": last["last_null"],
-                "tail_key": last["last_key"],
-                "tail_ties": tail_ties,
-            }
         else:
-            carry = {
-                "g_null": last["g_null"],
-                "g_key": last["g_key"],
-                "rows": last["rows"],
-                "sum": last["sum"],
-                "sum_count": last["sum_count"],
-                "distinct": last["distinct"],
-                "tail_null": last["last_null"],
-                "tail_key": last["last_key"],
-                "tail_ties": last["last_ties"],
-            }
-        prev_last_piece = part
-    return fixes
+            carry = _state_of(last)
+        previous_part = part
+    return starts, nexts

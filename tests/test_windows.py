@@ -26,10 +26,23 @@ def _rows(seed: int, n: int):
     return rows
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Arrow batches of a few rows, so groups and ties also cross batch edges."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    yield
+    spark.conf.set(key, previous)
+
+
 @pytest.mark.parametrize(
     "seed,parts,rows_per_part", [(1, 3, None), (2, 7, None), (3, 16, None), (4, None, 40)]
 )
-def test_scan_equals_window(spark, seed, parts, rows_per_part):
+@pytest.mark.parametrize("batches", ["default", "small"])
+def test_scan_equals_window(spark, request, seed, parts, rows_per_part, batches):
+    if batches == "small":
+        request.getfixturevalue("small_batches")
     df = spark.createDataFrame(_rows(seed, 600), "k bigint, g bigint, d date, v double")
     sizing = {"num_partitions": parts} if parts else {"rows_per_partition": rows_per_part}
     got = ordered_group_scan(df, "g", "d", ["k", "v"], "v", **sizing)
