@@ -257,3 +257,54 @@ SELECT event_id, event_type,
        source_file, file_modified, copies
 FROM ranked WHERE rn = 1
 """
+
+
+# ------------------------------------------------------------------------ lateness report
+
+
+def lateness_by_type(landed: DataFrame, allowed_minutes: int = 30) -> DataFrame:
+    """How late events land, per event type: the check behind the watermark setting.
+
+    Lateness is the landed file's modification time minus the event time, for lines
+    whose event time parses. Per event type (exact text; null is a type of its own):
+    ``events`` with a time, ``late_events`` landing more than ``allowed_minutes`` after
+    their event time, and the largest lateness in minutes.
+    """
+    decoded = landed.select(
+        "file_modified", F.from_json("value", EVENT_SCHEMA).alias("m")
+    ).select(
+        "file_modified",
+        F.col("m.event_type").alias("event_type"),
+        parse_iso_timestamp(F.col("m.event_time")).alias("event_time"),
+    ).where(F.col("event_time").isNotNull())
+    minutes = (F.unix_micros("file_modified") - F.unix_micros("event_time")) / 60_000_000
+    return decoded.groupBy("event_type").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(minutes > allowed_minutes).alias("late_events"),
+        F.max(minutes).alias("max_lateness_minutes"),
+    )
+
+
+def event_lateness_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lateness_by_type(load_table(spark, tables_dir, "landed_messages"))
+
+
+EVENT_LATENESS_BY_TYPE_SQL = f"""
+WITH fields AS (
+  SELECT file_modified,
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v
+  FROM landed_messages
+), decoded AS (
+  SELECT file_modified, json_extract_string(v, '$.event_type') AS event_type,
+         CASE WHEN regexp_matches(json_extract_string(v, '$.event_time'), '{_ISO}')
+              THEN TRY_CAST(json_extract_string(v, '$.event_time') AS TIMESTAMPTZ) END AS event_time
+  FROM fields
+), timed AS (
+  SELECT event_type,
+         (epoch_us(file_modified) - epoch_us(event_time)) / 60000000.0 AS minutes
+  FROM decoded WHERE event_time IS NOT NULL
+)
+SELECT event_type, COUNT(*) AS events, COUNT(*) FILTER (WHERE minutes > 30) AS late_events,
+       MAX(minutes) AS max_lateness_minutes
+FROM timed GROUP BY event_type
+"""

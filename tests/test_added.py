@@ -12,6 +12,7 @@ CASES = [
     (events.events_redelivery_dedupe, events.EVENTS_REDELIVERY_DEDUPE_SQL, "landed_messages"),
     (sales.sales_rule_failures_by_file, sales.SALES_RULE_FAILURES_BY_FILE_SQL, "sale_records"),
     (topics.topic_retry_dedupe, topics.TOPIC_RETRY_DEDUPE_SQL, "topic_records"),
+    (events.event_lateness_by_type, events.EVENT_LATENESS_BY_TYPE_SQL, "landed_messages"),
 ]
 
 
