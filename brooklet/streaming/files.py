@@ -49,9 +49,6 @@ class IngestSettings:
 # tracks paths), and no age limit so that files missed earlier are still picked up.
 HIGH_VOLUME_INGEST = IngestSettings(max_files_per_trigger=1000, recursive=True)
 
-# Longest pause between two listings of the landing folder in a continuous run.
-RELIST_INTERVAL = "1 hour"
-
 
 def file_stream(
     spark: SparkSession,
