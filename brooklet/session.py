@@ -32,10 +32,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, or None when unset."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the checkpoint folder set
+    on the context), or None when neither is set."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if root and root.startswith("file:"):
+        # A local folder: keep it as a plain path, which every file API accepts.
+        root = "/" + root[len("file:"):].lstrip("/")
     return root or None
 
 
