@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 
 from brooklet.session import configure
 
+# Python workers import the package from the folder that holds it, whatever the
+# working directory of the test run.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [_ROOT, os.environ.get("PYTHONPATH", "")] if p)
+
 
 def tables_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
