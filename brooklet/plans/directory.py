@@ -25,10 +25,11 @@ def fetch_and_store(
 ) -> DataFrame:
     """Fetch each row's ``url`` on the executors and store the raw responses as Parquet.
 
-    Returns the stored responses: request_id, url, attempts, status, body, error.
+    ``store_path`` must not exist yet. Returns the stored responses: request_id, url,
+    attempts, status, body, error.
     """
     fetched = fetch_urls(manifest.select("request_id", "url"), "url", transport, settings)
-    fetched.write.mode("overwrite").parquet(store_path)
+    fetched.write.parquet(store_path)
     return manifest.sparkSession.read.parquet(store_path)
 
 

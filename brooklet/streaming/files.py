@@ -145,7 +145,8 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Write one text value as a new file set at ``path`` (which must not exist yet)."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
 
 
 def skip_existing_files(spark: SparkSession, stream: DataFrame, writer_for, checkpoint: str) -> None:
@@ -175,18 +176,27 @@ class SchemaChangedError(RuntimeError):
 class SchemaStore:
     """A schema kept as JSON at a caller-given location (any Hadoop file system).
 
-    Next to the schema it keeps how far inference has read: the latest modification time
-    of the files it looked at, so a later inference only reads files that landed since.
+    Every change is written as a new version next to the earlier ones, which stay in
+    place; the latest version is the stored schema. With the schema it keeps how far
+    inference has read (the latest modification time of the files it looked at), so a
+    later inference only reads files that landed since.
     """
 
     def __init__(self, location: str):
         self.location = location.rstrip("/") + "/schema"
 
+    def _versions(self, spark: SparkSession) -> list[dict]:
+        try:
+            rows = spark.read.text(self.location, wholetext=True, recursiveFileLookup=True).collect()
+        except Exception:
+            return []
+        return sorted((json.loads(r[0]) for r in rows), key=lambda e: e["version"])
+
     def load_entry(self, spark: SparkSession) -> tuple[StructType, int | None] | None:
-        text = _read_text(spark, self.location)
-        if not text:
+        versions = self._versions(spark)
+        if not versions:
             return None
-        entry = json.loads(text)
+        entry = versions[-1]
         return StructType.fromJson(entry["schema"]), entry.get("read_through")
 
     def load(self, spark: SparkSession) -> StructType | None:
@@ -194,8 +204,10 @@ class SchemaStore:
         return entry[0] if entry else None
 
     def save(self, spark: SparkSession, schema: StructType, read_through: int | None = None) -> None:
-        entry = {"schema": json.loads(schema.json()), "read_through": read_through}
-        _write_text(spark, self.location, json.dumps(entry))
+        versions = self._versions(spark)
+        version = versions[-1]["version"] + 1 if versions else 1
+        entry = {"version": version, "schema": json.loads(schema.json()), "read_through": read_through}
+        _write_text(spark, f"{self.location}/v{version:06d}", json.dumps(entry))
 
 
 @dataclass(frozen=True)
