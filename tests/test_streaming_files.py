@@ -164,3 +164,23 @@ def test_inference_reads_only_files_landed_since(spark, dirs):
     assert later.schema.fieldNames() == ["n", "s", "t"]
     assert later.read_through == 1_700_000_100 * 1_000_000
     assert infer_json_schema(spark, dirs["land"], since=later.read_through).schema.fieldNames() == []
+
+
+def test_hourly_stream_drops_rows_behind_the_watermark(spark, dirs):
+    from brooklet.plans import events
+    from brooklet.streaming.events import hourly_counts_from_landing
+
+    spark.sql(f"DROP TABLE IF EXISTS {events.GOLD_TABLE}")
+    # Made-up events, one file per micro-batch in file-time order. The 10:10 event of
+    # batch 2 still counts (the late filter uses the watermark before the previous
+    # batch); the 10:20 event of batch 3 is dropped; 13:00 stays open.
+    batches = [["10:05", "10:50"], ["11:40"], ["10:10"], ["10:20", "11:20"], ["13:00"]]
+    for i, times in enumerate(batches):
+        lines = [
+            json.dumps({"event_id": f"{i}-{j}", "event_type": "view", "event_time": f"2024-01-01T{t}:00Z"})
+            for j, t in enumerate(times)
+        ]
+        put(dirs["land"], f"b{i}.json", lines, 1_700_000_000 + 60 * i)
+    gold = hourly_counts_from_landing(spark, dirs["land"], dirs["ck"], dirs["schema"])
+    got = sorted((r["hour"].hour, r["events_per_hour"]) for r in gold.collect())
+    assert got == [(10, 3), (11, 2)]
