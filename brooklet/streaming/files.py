@@ -294,7 +294,8 @@ def evolve_schema(
         raise ValueError(f"unknown schema policy: {policy}")
     merged = StructType(list(stored.fields) + new)
     latest = max((t for t in (read_through, current.read_through) if t is not None), default=None)
-    store.save(spark, merged, latest)
+    if new or latest != read_through:
+        store.save(spark, merged, latest)
     return merged
 
 

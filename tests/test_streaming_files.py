@@ -184,3 +184,15 @@ def test_hourly_stream_drops_rows_behind_the_watermark(spark, dirs):
     gold = hourly_counts_from_landing(spark, dirs["land"], dirs["ck"], dirs["schema"])
     got = sorted((r["hour"].hour, r["events_per_hour"]) for r in gold.collect())
     assert got == [(10, 3), (11, 2)]
+
+
+def test_unchanged_files_add_no_schema_version(spark, dirs):
+    put(dirs["land"], "a.json", ['{"x": 1}'], 1_700_000_000)
+    store = SchemaStore(dirs["schema"])
+    stored_or_inferred_schema(spark, dirs["land"], store)
+    evolve_schema(spark, dirs["land"], store)
+    evolve_schema(spark, dirs["land"], store)
+    assert len(os.listdir(store.location)) == 1
+    put(dirs["land"], "b.json", ['{"x": 2, "y": 3}'], 1_700_000_100)
+    assert evolve_schema(spark, dirs["land"], store).fieldNames() == ["x", "y"]
+    assert len(os.listdir(store.location)) == 2
