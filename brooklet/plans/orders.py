@@ -563,14 +563,18 @@ def label_order_lines(export: DataFrame) -> DataFrame:
 
     ``price`` becomes ``unit_price``; ``total_price = quantity * unit_price``; a total
     strictly above 100 is ``Large``, anything else (null included) ``Small``; every row is
-    tagged ``source = 'Online'``. ``order_date`` may arrive typed or as yyyy-MM-dd text.
+    tagged ``source = 'Online'``. ``order_date`` may arrive as a date, a timestamp or
+    yyyy-MM-dd text (other text gives null).
     """
     from brooklet.functions.parsing import parse_date_strict
 
     date_type = export.schema["order_date"].dataType.simpleString()
-    order_date = F.col("order_date") if date_type == "date" else parse_date_strict(
-        F.col("order_date").cast("string")
-    )
+    if date_type == "date":
+        order_date = F.col("order_date")
+    elif date_type.startswith("timestamp"):
+        order_date = F.to_date("order_date")
+    else:
+        order_date = parse_date_strict(F.col("order_date").cast("string"))
     typed = export.select(
         F.col("order_id").try_cast("bigint").alias("order_id"),
         F.col("customer_id").try_cast("bigint").alias("customer_id"),

@@ -120,3 +120,20 @@ def test_named_product_is_exact(spark):
     )
     assert O.lines_of_product(df, "USB Hub").count() == 2
     assert O.lines_of_product(df, "it's").count() == 0
+
+
+def test_labels_accept_any_date_form(spark):
+    import datetime as dt
+
+    base = "order_id bigint, customer_id bigint, {d}, product_id string, product_name string, quantity int, price double"
+    rows = {
+        "order_date date": [(1, 1, dt.date(2024, 1, 5), "A", "x", 3, 40.0)],
+        "order_date timestamp": [(1, 1, dt.datetime(2024, 1, 5), "A", "x", 3, 40.0)],
+        "order_date string": [(1, 1, "2024-01-05", "A", "x", 3, 40.0), (2, 1, "5/1/2024", "A", "x", None, 40.0)],
+    }
+    for kind, data in rows.items():
+        got = O.label_order_lines(spark.createDataFrame(data, base.format(d=kind))).collect()
+        assert got[0]["order_date"] == dt.date(2024, 1, 5)
+        assert (got[0]["total_price"], got[0]["order_type"], got[0]["source"]) == (120.0, "Large", "Online")
+        if len(got) > 1:
+            assert got[1]["order_date"] is None and got[1]["order_type"] == "Small"
