@@ -105,3 +105,16 @@ def test_inline_lookup_table(spark, sf):
     joined = accounts.join(labels, "status", "left")
     assert joined.count() == accounts.count()
     assert joined.where("status = 'ACTIVE'").where(F.col("label").isNotNull()).count() == 0
+
+
+def test_spend_join_reuses_the_aggregate_partitioning(spark, sf):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = plan(O.customer_spend(spark, sf)).split("\n\n")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # Per-customer aggregate, customer list, per-name aggregate, final sort: the join
+    # itself adds no shuffle of the aggregated order lines.
+    assert tree.count("Exchange (") == 4
+    assert "SortMergeJoin Inner" in tree
