@@ -33,8 +33,8 @@ def _letters(fold_case: bool) -> np.ndarray:
 
 
 _FOLDED = _letters(True)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Powers of an odd number and of its inverse modulo 2**64, extended as texts need them.
 _FACTOR = 0xD6E8FEB86659FD93
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -68,9 +68,11 @@ def text_slices(column: pa.Array, size: int = 1 << 18) -> Iterator[tuple[np.ndar
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """Start and end (exclusive) of every word; no word reaches over two texts."""
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
