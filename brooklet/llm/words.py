@@ -33,6 +33,7 @@ def _letters(fold_case: bool) -> np.ndarray:
 
 
 _FOLDED = _letters(True)
+EXACT = _letters(False)
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Powers of an odd number and of its inverse modulo 2**64, extended as texts need them.
@@ -40,7 +41,7 @@ _FACTOR = 0xD6E8FEB86659FD93
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
         size = 1 << (n - 1).bit_length()
         for k, factor in enumerate((_FACTOR, pow(_FACTOR, -1, 1 << 64))):
@@ -93,7 +94,7 @@ def hashes_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         base = starts[first]
         last = max(first + 1, int(np.searchsorted(ends, base + BLOCK, "right")))
         stop = ends[last - 1]
-        powers, inverses = _power_tables(int(stop - base) + 1)
+        powers, inverses = power_tables(int(stop - base) + 1)
         sums = np.zeros(stop - base + 1, dtype=np.uint64)
         np.cumsum(_FOLDED[data[base:stop]] * powers[: stop - base], out=sums[1:])
         s, e = starts[first:last] - base, ends[first:last] - base
