@@ -62,6 +62,13 @@ class SentenceModel:
     def sentence_logits(self, features: np.ndarray, sentence: np.ndarray, count: int) -> np.ndarray:
         return np.bincount(sentence, self.weights[features].sum(axis=1), count) + self.bias
 
+    def text_scores(
+        self, features: np.ndarray, sentence: np.ndarray, text: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The chance that a text has a toxic sentence, and the logits of the sentences."""
+        logits = self.sentence_logits(features, sentence, len(text))
+        return 1 - np.exp(-np.bincount(text, np.logaddexp(0, logits), count)), logits
+
     def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.5) -> None:
         """Stochastic descent on the documents' log loss, with a step size per feature."""
         seen = np.full(FEATURES, 1e-2, dtype=np.float32)
@@ -99,8 +106,7 @@ def _scores(
             for data, offsets in text_slices(batch.column(1)):
                 size = len(offsets) - 1
                 features, sentence, text, starts = sentence_features(data, offsets)
-                logits = model.sentence_logits(features, sentence, len(text))
-                scores = 1 - np.exp(-np.bincount(text, np.logaddexp(0, logits), size))
+                scores, logits = model.text_scores(features, sentence, text, size)
                 found: list[list[str]] = [[] for _ in range(size)]
                 for k in np.flatnonzero(logits >= np.log(threshold / (1 - threshold))):
                     last = k + 1 == len(text) or text[k + 1] != text[k]
@@ -155,6 +161,21 @@ def score_documents(docs: DataFrame, model: SentenceModel, *, threshold: float =
     )
 
 
+def without_toxic(docs: DataFrame, model: SentenceModel, *, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [np.zeros(0)]
+            for data, offsets in text_slices(batch.column(place)):
+                features, sentence, text, _ = sentence_features(data, offsets)
+                scores.append(model.text_scores(features, sentence, text, len(offsets) - 1)[0])
+            yield batch.filter(pa.array(np.concatenate(scores) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
