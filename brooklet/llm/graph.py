@@ -22,14 +22,21 @@ def components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     links = stored(links, "links")
-    while not links.join(links.select(F.col("a").alias("b")), "b", "left_semi").isEmpty() or not (
-        links.groupBy("a").count().where("count > 1").isEmpty()
-    ):
+    while not _is_stars(links):
         links = stored(_to_smaller(_to_larger(links)), "links")
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
+def _is_stars(links: DataFrame) -> bool:
+    """Whether every node has one link to a smaller node, and that one has none."""
+    ends = links.select("a", F.lit(1).alias("up"), F.lit(0).alias("root")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    both = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("root").alias("root"))
+    return both.where(F.col("up") + F.col("root") > 1).isEmpty()
+
+
 def _to_larger(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
     around = links.union(links.select("b", "a"))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brooklet.llm.graph import components
@@ -32,9 +32,9 @@ _ODD = 0x9E3779B97F4A7C15
 # A pair is verified unless its estimate lies this far (five standard errors) below the
 # wanted similarity.
 MARGIN = 0.15
-# In a bucket, up to this many documents outside the largest known group are compared
-# with all others at once; beyond it the most central document is compared first.
-FEW = 8
+# In a bucket with more documents outside its largest known group than this, so many of the
+# most central documents are compared with all others first.
+CENTRAL = 16
 
 
 def shingle_sets(
@@ -251,10 +251,10 @@ def _bands() -> Column:
 def _linked(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """``(node, component)`` of all nodes that have a link to another.
 
-    Within a bucket, pairs that are already known to be connected need no comparison, so a
-    large group of near copies costs about one comparison per document instead of one per
-    pair: first the most central document of each bucket is compared with the others, then
-    what is still apart. A bucket is finished when all its pairs were compared or connected.
+    Within a bucket, pairs that are already known to be connected need no comparison. In a
+    large group of near copies, the most central documents are compared with the others first,
+    which connects most of them; the second round compares what is still apart, except for
+    pairs whose own shingles rule a link out.
     """
     banded = nodes.select("node", F.explode(_bands()).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -270,50 +270,62 @@ def _linked(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> Data
         .dropDuplicates(["node"]),
         "sets",
     )
-    edges = None
-    groups = open_rows.select("node", F.col("node").alias("component")).limit(0)
-    while True:
-        marked = open_rows.join(groups, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-        by_group = marked.groupBy("bucket", "component").agg(
-            F.count("*").alias("n"), F.max(F.struct("weight", "node")).alias("top")
-        )
+    # Shingles that no other candidate has bound how similar a document can be to any other.
+    common = sets.select("node", F.explode("shingles").alias("shingle"))
+    common = common.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    common = common.groupBy("node").agg(F.count("*").alias("alone"))
+    sizes = sketches.select("node", "n_shingles").join(common, "node", "left")
+    sizes = sizes.select("node", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("n_common"))
+    open_rows = stored(open_rows.join(sizes, "node"), "members")
+    groups = weight.select("node", F.col("node").alias("component"))
+    for first_round in (True, False):
+        marked = open_rows.join(groups, "node")
+        by_group = marked.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         buckets = by_group.groupBy("bucket").agg(
             F.sum("n").alias("size"),
             F.max(F.struct("n", "component")).alias("main"),
-            F.max("top").alias("hub"),
             F.count("*").alias("groups"),
         ).where("groups > 1")
         marked = stored(
             marked.join(
-                buckets.select(
-                    "bucket",
-                    (F.col("size") - F.col("main.n") <= FEW).alias("few"),
-                    F.col("main.component").alias("main"),
-                    F.col("hub.node").alias("hub"),
-                ),
+                buckets.select("bucket", "size", F.col("main.n").alias("in_main"), F.col("main.component").alias("main")),
                 "bucket",
             ),
             "open",
         )
-        if marked.isEmpty():
-            return groups
-        # The side compared with the rest of its bucket: few outsiders, or the hub.
-        asked = marked.where(F.when(F.col("few"), F.col("component") != F.col("main")).otherwise(F.col("node") == F.col("hub")))
+        large = F.lit(first_round) & (F.col("size") - F.col("in_main") > CENTRAL)
+        central = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
+        columns = ["bucket", "node", "component", "n_shingles", "n_common"]
+        hubs = (
+            marked.where(large)
+            .withColumn("k", F.row_number().over(central))
+            .where(F.col("k") <= CENTRAL)
+            .select(columns)
+        )
+        outsiders = marked.where(~large & (F.col("component") != F.col("main"))).select(columns)
+        shared = F.least("x.n_common", "y.n_common", "x.n_shingles", "y.n_shingles")
         pairs = (
-            marked.select("bucket", "node", "component").alias("x")
-            .join(asked.select("bucket", "node", "component").alias("y"), "bucket")
+            marked.select(columns).alias("x")
+            .join(outsiders.union(hubs).alias("y"), "bucket")
             .where("x.component <> y.component")
+            .where(shared * 100 >= (F.col("x.n_shingles") + F.col("y.n_shingles") - shared) * percent)
             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
             .distinct()
         )
-        found = stored(_verified(pairs, sketches, sets, percent), "edges")
-        edges = found if edges is None else edges.union(found)
-        groups = stored(components(edges), "groups")
-        open_rows = marked.where(~F.col("few") & (F.col("node") != F.col("hub"))).select(
-            "bucket", "node", "weight"
+        found = _verified(pairs, sketches, sets, percent)
+        # What is connected already counts as one node, so the second round has few links.
+        merged = components(
+            found.join(groups.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a")
+            .join(groups.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b")
+            .select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+        ).select(F.col("node").alias("component"), F.col("component").alias("root"))
+        groups = stored(
+            groups.join(merged, "component", "left").select(
+                "node", F.coalesce("root", "component").alias("component")
+            ),
+            "groups",
         )
+    return groups
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
