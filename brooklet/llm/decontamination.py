@@ -83,7 +83,7 @@ def positional_index(words: DataFrame, terms: DataFrame, around: int = PHRASE_WO
     """``(term, doc_id, text_id, position, first, context)``: the postings of ``terms``.
 
     ``context`` is the words from position ``first`` on, up to ``around`` - 1 on either side
-    of the term. ``words`` is what tokenized() gives; repeated rows share their postings.
+    of the term. ``words`` is what tokenized() gives; repeated rows repeat their postings.
     """
     first = F.greatest(F.col("position") - around + 1, F.lit(0))
     return (
@@ -93,7 +93,6 @@ def positional_index(words: DataFrame, terms: DataFrame, around: int = PHRASE_WO
             "term", "doc_id", "text_id", "position", first.alias("first"),
             F.slice("words", first + 1, F.col("position") - first + around).alias("context"),
         )
-        .distinct()
     )
 
 
