@@ -8,17 +8,20 @@ for anything else.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # yyyy-MM-dd with a four-digit year and two-digit month and day, nothing around it.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # ISO-8601 date-time: 'T' or a space between date and time, optional fraction, and an
 # optional offset ('Z' or +hh:mm / -hh:mm).
 ISO_DATETIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
@@ -43,5 +46,21 @@ def parse_iso_timestamp(c: str | Column) -> Column:
 
 
 def parse_timestamp_pattern(c: str | Column, pattern: str) -> Column:
-    """Text to TIMESTAMP with a datetime pattern; text not matching it gives null."""
-    return F.try_to_timestamp(_col(c), F.lit(pattern))
+    """Text to TIMESTAMP with a pattern of digits such as ``yyyy-MM-dd HH:mm:ss``.
+
+    Each letter of the pattern stands for one digit; any other text gives null.
+    """
+    digits = "".join("[0-9]" if x.isalpha() else re.escape(x) for x in pattern)
+    return F.when(_col(c).rlike(f"^{digits}\\z"), F.try_to_timestamp(_col(c), F.lit(pattern)))
+
+
+def parse_json_object(c: str | Column, schema: str | StructType) -> Column:
+    """Text holding exactly one JSON object to a struct; null for anything else.
+
+    Text after the object, a second object, an array, single quotes and blank text all give
+    null. A missing field, or one whose value does not fit its type, is null on its own.
+    """
+    c = _col(c)
+    one_value = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    is_object = c.rlike(r"^\s*\{")
+    return F.from_json(F.when(one_value & is_object, c), schema, {"allowSingleQuotes": "false"})

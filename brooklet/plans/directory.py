@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from brooklet.sources.remote import HttpSettings, fetch_urls
 
 # The part of a directory response the job reads: the people found.
-RESPONSE_SCHEMA = "results array<struct<gender: string, email: string, phone: string>>"
+# Results stay text at first, so that one of the wrong type does not void the others.
+RESPONSE_SCHEMA = "results array<string>"
+PERSON_SCHEMA = "gender string, email string, phone string"
 
 
 def fetch_and_store(
@@ -40,7 +42,7 @@ def first_person(responses: DataFrame) -> DataFrame:
     non-text value (a number, say) gives its JSON text.
     """
     parsed = F.from_json("body", RESPONSE_SCHEMA)
-    first = F.get(parsed["results"], 0)
+    first = F.from_json(F.get(parsed["results"], 0), PERSON_SCHEMA)
     return responses.select(
         "request_id",
         first["gender"].alias("gender"),

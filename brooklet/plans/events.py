@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brooklet.functions.parsing import parse_iso_timestamp, parse_timestamp_pattern
+from brooklet.functions.parsing import parse_iso_timestamp, parse_json_object, parse_timestamp_pattern
 from brooklet.operators.quality import observe_rules, observed_counts, rule_counts
 from brooklet.sources.catalog import ensure_database, write_table
 from brooklet.sources.files import load_table
@@ -46,7 +46,7 @@ def parse_event_fields(lines: DataFrame, schema: str = EVENT_SCHEMA) -> DataFram
     Missing fields are null; a field whose JSON value does not fit its type is null on
     its own; a line that is not valid JSON gives nulls in every field.
     """
-    return lines.select(F.from_json("value", schema).alias("m")).select("m.*")
+    return lines.select(parse_json_object("value", schema).alias("m")).select("m.*")
 
 
 def decode_events(bronze: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def first_copies(landed: DataFrame) -> DataFrame:
     for an id that is delivered many times.
     """
     decoded = landed.select(
-        "source_file", "file_modified", F.from_json("value", EVENT_SCHEMA).alias("m")
+        "source_file", "file_modified", parse_json_object("value", EVENT_SCHEMA).alias("m")
     ).where(F.col("m.event_id").isNotNull())
     first = F.min(
         F.struct(
@@ -271,7 +271,7 @@ def lateness_by_type(landed: DataFrame, allowed_minutes: int = 30) -> DataFrame:
     their event time, and the largest lateness in minutes.
     """
     decoded = landed.select(
-        "file_modified", F.from_json("value", EVENT_SCHEMA).alias("m")
+        "file_modified", parse_json_object("value", EVENT_SCHEMA).alias("m")
     ).select(
         "file_modified",
         F.col("m.event_type").alias("event_type"),

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from brooklet.functions.parsing import parse_json_object
+
 # Age limit used when old files must never be skipped (about a hundred years).
 NO_AGE_LIMIT = "36500d"
 
@@ -308,4 +310,4 @@ def schema_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Flat columns from JSON-object ``value`` lines; untyped fields keep the JSON text."""
-    return lines.select(F.from_json("value", schema).alias("j")).select("j.*")
+    return lines.select(parse_json_object("value", schema).alias("j")).select("j.*")
