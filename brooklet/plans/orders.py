@@ -392,8 +392,13 @@ ORDER BY customer_id NULLS FIRST
 
 
 def profile_orders(orders: DataFrame) -> DataFrame:
-    """count, mean, stddev, min and max of every numeric and text column, as text."""
-    return orders.describe()
+    """count, mean, stddev, min and max of every numeric and text column, as text.
+
+    Text columns have no mean and stddev, even where their values look like numbers.
+    """
+    averaged = F.col("summary").isin("mean", "stddev")
+    text = [name for name, kind in orders.dtypes if kind == "string"]
+    return orders.describe().withColumns({name: F.when(~averaged, F.col(name)) for name in text})
 
 
 def order_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,26 +518,44 @@ def order_windows(orders: DataFrame) -> DataFrame:
     """Per customer, each order line's number, rank and neighbour dates by order date,
     with a running sum of unit price.
 
-    Computed by :func:`brooklet.operators.windows.ordered_group_scan`, so a customer
-    holding a large share of all lines is spread over many tasks.
+    Lines are numbered and summed within each customer and day, and the days, one row each,
+    within the customer. So no task has to order all lines of a customer.
     """
-    from brooklet.operators.windows import ScanNames, ordered_group_scan
-
-    names = ScanNames(
-        row_number="order_rank_in_customer",
-        rank="order_rank",
-        dense_rank="order_dense_rank",
-        previous="previous_order_date",
-        next="next_order_date",
-        running_sum="cumulative_price",
+    keys = ["customer_id", "order_date"]
+    lines = orders.select(*ORDER_COLUMNS)
+    in_day = Window.partitionBy(*keys).orderBy("order_id", "price", "quantity", "product_id", "product_name")
+    numbered = lines.withColumns(
+        {
+            "number": F.row_number().over(in_day),
+            "sum_in_day": F.sum("price").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        }
+    )
+    by_day = Window.partitionBy("customer_id").orderBy("order_date")
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        lines.groupBy(*keys)
+        .agg(F.count("*").alias("lines"), F.sum("price").alias("sum"))
+        .select(
+            F.col("customer_id").alias("day_customer"),
+            F.col("order_date").alias("day"),
+            "lines",
+            F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("lines_before"),
+            F.sum("sum").over(before).alias("sum_before"),
+            F.row_number().over(by_day).alias("day_number"),
+            F.lag("order_date").over(by_day).alias("day_before"),
+            F.lead("order_date").over(by_day).alias("day_after"),
+        )
     )
-    return ordered_group_scan(
-        orders.select(*ORDER_COLUMNS),
-        group="customer_id",
-        order="order_date",
-        tie_breakers=["order_id", "price", "quantity", "product_id", "product_name"],
-        sum_of="price",
-        names=names,
+    same_day = F.col("customer_id").eqNullSafe(F.col("day_customer")) & F.col("order_date").eqNullSafe(F.col("day"))
+    running = F.coalesce(F.col("sum_before") + F.col("sum_in_day"), "sum_before", "sum_in_day")
+    return numbered.join(days, same_day).select(
+        *ORDER_COLUMNS,
+        (F.col("lines_before") + F.col("number")).cast("int").alias("order_rank_in_customer"),
+        (F.col("lines_before") + 1).cast("int").alias("order_rank"),
+        F.col("day_number").alias("order_dense_rank"),
+        F.when(F.col("number") == 1, F.col("day_before")).otherwise(F.col("order_date")).alias("previous_order_date"),
+        F.when(F.col("number") == F.col("lines"), F.col("day_after")).otherwise(F.col("order_date")).alias("next_order_date"),
+        running.alias("cumulative_price"),
     )
 
 
