@@ -35,7 +35,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     Inference makes an extra pass over the files; use a declared schema for large inputs.
     Quotes inside quoted fields are doubled, and quoted fields may span lines.
     """
-    return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
+    return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"', nullValue=NO_VALUE)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +43,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
     Quoted fields may span lines, and surrounding spaces inside quotes are kept.
     """
-    return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
+    return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"', nullValue=NO_VALUE)
 
 
 def read_csv_with_schema(
@@ -62,6 +62,7 @@ def read_csv_with_schema(
         schema=schema,
         header=header,
         escape='"',
+        nullValue=NO_VALUE,
         multiLine=multiline,
         mode="PERMISSIVE",
         enforceSchema=not header,
@@ -91,6 +92,9 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 # Timestamps in CSV text: ISO-8601 with microseconds and the zone offset.
+# What an unquoted empty field reads as before it becomes null. No text holds it, so a quoted
+# empty field stays empty text.
+NO_VALUE = "\x00"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
