@@ -46,7 +46,7 @@ def shingle_sets(
     a text without words has none.
     """
     runs = np.zeros(len(hashes), dtype=np.uint64)
-    for k in range(words):
+    for k in range(min(words, len(hashes))):
         runs[: len(hashes) - k] = mix(runs[: len(hashes) - k] + hashes[k:]) * np.uint64(_ODD)
     complete = np.ones(len(hashes), dtype=bool)
     for k in range(len(offsets) - 1):
