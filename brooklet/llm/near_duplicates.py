@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brooklet.llm.graph import components
@@ -32,9 +32,12 @@ _ODD = 0x9E3779B97F4A7C15
 # A pair is verified unless its estimate lies this far (five standard errors) below the
 # wanted similarity.
 MARGIN = 0.15
-# In a bucket with more documents outside its largest known group than this, so many of the
-# most central documents are compared with all others first.
-CENTRAL = 16
+# Buckets of up to so many documents compare all of them; larger ones start from a few central
+# documents.
+SMALL_BUCKET = 16
+CENTRAL = 4
+# A shingle is rare in a family of near copies if no more documents than this hold it.
+RARE = 100
 
 
 def shingle_sets(
@@ -249,20 +252,17 @@ def _bands() -> Column:
 
 
 def _linked(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(node, component)`` of all nodes that have a link to another.
+    """``(node, component)`` of all nodes that share a bucket with another.
 
-    Within a bucket, pairs that are already known to be connected need no comparison. In a
-    large group of near copies, the most central documents are compared with the others first,
-    which connects most of them; the second round compares what is still apart, except for
-    pairs whose own shingles rule a link out.
+    Small buckets compare all their documents. In a large one, a few central documents are
+    compared with the others first, which connects most of a group of near copies; what is
+    then still apart is settled by ``_pairs_apart``.
     """
     banded = nodes.select("node", F.explode(_bands()).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    open_rows = stored(banded.join(stored(shared, "buckets"), "bucket"), "members")
-    weight = open_rows.groupBy("node").agg(F.sum("size").alias("weight"))
-    open_rows = stored(open_rows.join(weight, "node").select("bucket", "node", "weight"), "members")
-    involved = weight.select("node").join(nodes, "node")
-    sketches = stored(involved, "candidates")
+    members = stored(banded.join(stored(shared, "buckets"), "bucket"), "members")
+    weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    sketches = stored(weight.join(nodes, "node"), "candidates")
     sets = stored(
         docs.join(sketches.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .select("text")
@@ -270,62 +270,108 @@ def _linked(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> Data
         .dropDuplicates(["node"]),
         "sets",
     )
-    # Shingles that no other candidate has bound how similar a document can be to any other.
-    common = sets.select("node", F.explode("shingles").alias("shingle"))
-    common = common.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-    common = common.groupBy("node").agg(F.count("*").alias("alone"))
-    sizes = sketches.select("node", "n_shingles").join(common, "node", "left")
-    sizes = sizes.select("node", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("n_common"))
-    open_rows = stored(open_rows.join(sizes, "node"), "members")
-    groups = weight.select("node", F.col("node").alias("component"))
-    for first_round in (True, False):
-        marked = open_rows.join(groups, "node")
-        by_group = marked.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        buckets = by_group.groupBy("bucket").agg(
-            F.sum("n").alias("size"),
-            F.max(F.struct("n", "component")).alias("main"),
-            F.count("*").alias("groups"),
-        ).where("groups > 1")
-        marked = stored(
-            marked.join(
-                buckets.select("bucket", "size", F.col("main.n").alias("in_main"), F.col("main.component").alias("main")),
-                "bucket",
-            ),
-            "open",
-        )
-        large = F.lit(first_round) & (F.col("size") - F.col("in_main") > CENTRAL)
-        central = Window.partitionBy("bucket").orderBy(F.desc("weight"), "node")
-        columns = ["bucket", "node", "component", "n_shingles", "n_common"]
-        hubs = (
-            marked.where(large)
-            .withColumn("k", F.row_number().over(central))
-            .where(F.col("k") <= CENTRAL)
-            .select(columns)
-        )
-        outsiders = marked.where(~large & (F.col("component") != F.col("main"))).select(columns)
-        shared = F.least("x.n_common", "y.n_common", "x.n_shingles", "y.n_shingles")
-        pairs = (
-            marked.select(columns).alias("x")
-            .join(outsiders.union(hubs).alias("y"), "bucket")
-            .where("x.component <> y.component")
-            .where(shared * 100 >= (F.col("x.n_shingles") + F.col("y.n_shingles") - shared) * percent)
-            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-            .distinct()
+    members = stored(members.join(sketches.select("node", "weight", "n_shingles"), "node"), "members")
+    large = F.col("size") > SMALL_BUCKET
+    hubs = (
+        members.where(large)
+        .groupBy("bucket", F.pmod("node", F.lit(CENTRAL)).alias("part"))
+        .agg(F.max(F.struct("weight", "node", "n_shingles")).alias("hub"))
+        .select("bucket", "hub.node", "hub.n_shingles")
+    )
+    compared = members.where(~large).select("bucket", "node", "n_shingles").union(hubs)
+    pairs = (
+        members.alias("x").join(compared.alias("y"), "bucket")
+        .where((F.col("x.node") > F.col("y.node")) | (large & (F.col("x.node") < F.col("y.node"))))
+        .where(
+            F.least("x.n_shingles", "y.n_shingles") * 100
+            >= F.greatest("x.n_shingles", "y.n_shingles") * percent
         )
-        found = _verified(pairs, sketches, sets, percent)
-        # What is connected already counts as one node, so the second round has few links.
-        merged = components(
-            found.join(groups.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a")
-            .join(groups.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b")
-            .select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-        ).select(F.col("node").alias("component"), F.col("component").alias("root"))
-        groups = stored(
-            groups.join(merged, "component", "left").select(
-                "node", F.coalesce("root", "component").alias("component")
-            ),
-            "groups",
+        .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
+        .distinct()
+    )
+    linked = components(_verified(pairs, sketches, sets, percent))
+    groups = stored(
+        sketches.select("node").join(linked, "node", "left").select(
+            "node", F.coalesce("component", "node").alias("component")
+        ),
+        "groups",
+    )
+    placed = members.where(large).select("bucket", "node").join(groups, "node")
+    mains = (
+        placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .select("bucket", F.col("main.component").alias("family"))
+    )
+    families = stored(placed.join(mains, "bucket").select("family", "node", "component").distinct(), "families")
+    found = _verified(_pairs_apart(families, sets, percent), sketches, sets, percent)
+    # What is connected already counts as one node, so these links are few.
+    merged = components(
+        found.join(groups.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a")
+        .join(groups.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b")
+        .select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    ).select(F.col("node").alias("component"), F.col("component").alias("root"))
+    return stored(
+        groups.join(merged, "component", "left").select("node", F.coalesce("root", "component").alias("component")),
+        "groups",
+    )
+
+
+def _pairs_apart(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of one family but different components that may still be linked.
+
+    ``families(family, node, component)`` gathers the buckets with the same largest component,
+    ``family``. A family's shingles are frequent or rare. Two documents have at most as many
+    frequent ones in common as the one with fewer of them holds, which depends on two numbers
+    per document and is decided once per combination of these. Any other link needs common
+    rare shingles, and those are found by joining on them. So no link is lost, and documents
+    that fall just short of a large group are not compared with all of it.
+    """
+    shingles = families.join(sets, "node").select("family", "node", F.explode("shingles").alias("shingle"))
+    rare = shingles.groupBy("family", "shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
+    rare = stored(shingles.join(rare, ["family", "shingle"]), "rare_shingles")
+    n_rare = rare.groupBy("family", "node").agg(F.count("*").alias("n_rare"))
+    members = stored(
+        families.join(sets.select("node", F.size("shingles").alias("n")), "node")
+        .join(n_rare, ["family", "node"], "left")
+        .select("family", "node", "component", "n", (F.col("n") - F.coalesce("n_rare", F.lit(0))).alias("frequent")),
+        "families",
+    )
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(
+            *[F.col(c).alias(c if c in ("family", "shingle") else f"{c}_{name}") for c in rows.columns]
         )
-    return groups
+
+    def possible(common: Column) -> Column:
+        return common * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+
+    frequent = F.least("frequent_a", "frequent_b")
+    apart = F.col("component_a") != F.col("component_b")
+    outside = members.where("component <> family")
+    kind = ["family", "n", "frequent"]
+    kinds = side(outside.select(kind).distinct(), "a").join(side(members.select(kind).distinct(), "b"), "family")
+    by_kind = (
+        side(outside, "a")
+        .join(kinds.where(possible(frequent)), ["family", "n_a", "frequent_a"])
+        .join(side(members, "b"), ["family", "n_b", "frequent_b"])
+        .where(apart)
+        .select("node_a", "node_b")
+    )
+    held = rare.where("holders > 1").select("family", "node", "shingle").join(members, ["family", "node"])
+    by_shingle = (
+        side(held.where("component <> family"), "a")
+        .join(side(held, "b"), ["family", "shingle"])
+        .where(apart)
+        .groupBy("family", "node_a", "node_b", "n_a", "n_b", "frequent_a", "frequent_b")
+        .agg(F.count("*").alias("common"))
+        .where(possible(frequent + F.col("common")))
+        .select("node_a", "node_b")
+    )
+    return by_kind.union(by_shingle).select(
+        F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")
+    ).distinct()
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

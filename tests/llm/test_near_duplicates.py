@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
@@ -20,12 +22,17 @@ def _shingles(text: str | None, n: int) -> frozenset:
 def _expected(rows: list[tuple], n: int) -> dict[int, int]:
     sets = {r[0]: _shingles(r[1], n) for r in rows}
     group = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                common = len(sets[a] & sets[b])
-                if common and 100 * common >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    links = []
+    for a, b in combinations(sets, 2):
+        common = len(sets[a] & sets[b])
+        if common and 100 * common >= 80 * len(sets[a] | sets[b]):
+            links.append((a, b))
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            changed |= group[a] != group[b]
+            group[a] = group[b] = min(group[a], group[b])
     return group
 
 
@@ -47,6 +54,27 @@ def test_groups_equal_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_large_group_with_documents_just_outside(spark):
+    """Copies drift from one text; some link only to each other, some to nothing."""
+    rnd = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(3000)]
+    text = rnd.choices(vocabulary, k=80)
+    rows = []
+    for k in range(260):
+        words = list(text)
+        for place in rnd.sample(range(80), rnd.choice([1, 2, 3, 4, 5, 8])):
+            words[place] = rnd.choice(vocabulary)
+        rows.append((2 * k, " ".join(words), "x"))
+        if k % 10 == 0:
+            words[rnd.randrange(80)] = "changed"
+            rows.append((2 * k + 1, " ".join(words), "x"))
+    expected = _expected(rows, 2)
+    sizes = Counter(expected.values()).values()
+    assert max(sizes) > 100 and 2 in sizes and 1 in sizes
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(5, "a b c", "x"), (5, "a b c", "x"), (5, "other words here", "x"), (None, "a b c", "x"), (None, "alone", "x")]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
