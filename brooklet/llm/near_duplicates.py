@@ -32,10 +32,9 @@ _ODD = 0x9E3779B97F4A7C15
 # A pair is verified unless its estimate lies this far (five standard errors) below the
 # wanted similarity.
 MARGIN = 0.15
-# Buckets of up to so many documents compare all of them; larger ones start from a few central
-# documents.
+# Buckets of up to so many documents compare all of them; larger ones start from their most
+# central document.
 SMALL_BUCKET = 16
-CENTRAL = 4
 # A shingle is rare in a family of near copies if no more documents than this hold it.
 RARE = 100
 
@@ -254,7 +253,7 @@ def _bands() -> Column:
 def _linked(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """``(node, component)`` of all nodes that share a bucket with another.
 
-    Small buckets compare all their documents. In a large one, a few central documents are
+    Small buckets compare all their documents. In a large one, the most central document is
     compared with the others first, which connects most of a group of near copies; what is
     then still apart is settled by ``_pairs_apart``.
     """
@@ -274,7 +273,7 @@ def _linked(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> Data
     large = F.col("size") > SMALL_BUCKET
     hubs = (
         members.where(large)
-        .groupBy("bucket", F.pmod("node", F.lit(CENTRAL)).alias("part"))
+        .groupBy("bucket")
         .agg(F.max(F.struct("weight", "node", "n_shingles")).alias("hub"))
         .select("bucket", "hub.node", "hub.n_shingles")
     )
