@@ -88,18 +88,18 @@ def landed_lines(spark: SparkSession, path: str, settings: IngestSettings = Inge
 # ----------------------------------------------------------------------------- running
 
 
-def run_until_idle(writer, timeout: float = 3600.0, table: str | None = None) -> StreamingQuery:
+def run_until_idle(writer, timeout: float | None = None, table: str | None = None) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait until it has read every
     file present; the query is stopped in any case, and a failure is raised.
 
     With ``table`` the rows are appended to that catalog table, otherwise to the sink
-    the writer names.
+    the writer names. A run that takes longer than ``timeout`` seconds, if given, fails.
     """
     writer = writer.trigger(availableNow=True)
     query = writer.toTable(table) if table else writer.start()
     try:
         finished = query.awaitTermination(timeout)
-        if not finished:
+        if timeout is not None and not finished:
             raise TimeoutError(f"stream {query.name or query.id} still running after {timeout}s")
     finally:
         query.stop()
@@ -109,21 +109,28 @@ def run_until_idle(writer, timeout: float = 3600.0, table: str | None = None) ->
     return query
 
 
-def run_for(queries: list[StreamingQuery], seconds: float) -> None:
+def run_for(queries: list[StreamingQuery], seconds: float, *, must_finish: bool = False) -> None:
     """Wait until every query has ended or ``seconds`` have passed, then stop them all,
-    also when one of them failed; a failure is raised after all are stopped."""
+    also when one of them failed; a failure is raised after all are stopped.
+
+    With ``must_finish``, a query that the time limit cut short is a failure, so that its
+    partial output is not taken for all of it.
+    """
     deadline = time.monotonic() + seconds
     try:
         for query in queries:
             remaining = max(0.0, deadline - time.monotonic())
             if remaining <= 0 or not query.awaitTermination(remaining):
                 break
+        cut_short = [str(query.name or query.id) for query in queries if query.isActive]
     finally:
         for query in queries:
             query.stop()
     for query in queries:
         if query.exception() is not None:
             raise RuntimeError(f"stream failed: {query.exception()}")
+    if must_finish and cut_short:
+        raise TimeoutError(f"streams still running after {seconds}s: {', '.join(cut_short)}")
 
 
 def batch_sizes(query: StreamingQuery) -> list[int]:

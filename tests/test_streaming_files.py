@@ -196,3 +196,13 @@ def test_unchanged_files_add_no_schema_version(spark, dirs):
     put(dirs["land"], "b.json", ['{"x": 2, "y": 3}'], 1_700_000_100)
     assert evolve_schema(spark, dirs["land"], store).fieldNames() == ["x", "y"]
     assert len(os.listdir(store.location)) == 2
+
+
+def test_run_cut_short_is_a_failure(spark, dirs):
+    from brooklet.streaming.files import run_for
+
+    rates = spark.readStream.format("rate").load()
+    query = rates.writeStream.format("noop").option("checkpointLocation", dirs["ck"]).start()
+    with pytest.raises(TimeoutError):
+        run_for([query], 0.5, must_finish=True)
+    assert not query.isActive
