@@ -17,11 +17,12 @@ ingestion job needs:
 
 from __future__ import annotations
 
-import datetime
 import json
+import re
 import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -138,41 +139,60 @@ def batch_sizes(query: StreamingQuery) -> list[int]:
     return [p["numInputRows"] for p in query.recentProgress]
 
 
-# -------------------------------------------------------------------- existing files
+# ---------------------------------------------------------------------- files present
 
 
-def _marker_path(checkpoint: str) -> str:
-    return checkpoint.rstrip("/") + "/_first_start"
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def _read_lines(spark: SparkSession, path: str, **options) -> DataFrame | None:
+    """The text stored at ``path``, or None if nothing was ever stored there."""
     try:
-        rows = spark.read.text(path, wholetext=True).collect()
-    except Exception:
+        return spark.read.text(path, **options)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return rows[0][0] if rows else None
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one text value as a new file set at ``path`` (which must not exist yet)."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    """Add one text value to the file set at ``path``."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(path)
+
+
+def files_present(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """One row per file under ``path``: its ``path``, and its ``uri`` as streams report it.
+
+    Only the listing is read, not the content.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(path)
+    return found.select("path", F.col("_metadata.file_path").alias("uri"))
 
 
-def skip_existing_files(spark: SparkSession, stream: DataFrame, writer_for, checkpoint: str) -> None:
-    """At the first start on ``checkpoint``, mark every file already present as read.
+def skip_existing_files(
+    spark: SparkSession, path: str, writer_for, checkpoint: str, settings: IngestSettings = IngestSettings()
+) -> None:
+    """At the first start on ``checkpoint``, mark every text file already present as read.
 
-    The query runs once over what is present with every row filtered out, so the source
-    records those files in the checkpoint without reading their rows into the sink; the
-    first-start time is stored next to it. Later starts find the marker and do nothing,
-    so the early files are never ingested. ``writer_for(df)`` must build the same sink
-    as the real query.
+    The files present are listed next to the checkpoint first. The query then runs until
+    idle without the lines of the listed files, so the source records them as read. A file
+    that lands during that run, or before a restart after a crash in it, is not on the list
+    and is ingested. Later starts do nothing. ``writer_for(df)`` must build the same sink
+    as the real query. The listed files are read once, to tell their lines from later ones.
     """
-    if _read_text(spark, _marker_path(checkpoint)) is not None:
+    root = checkpoint.rstrip("/")
+    done, listed = f"{root}/_first_start", f"{root}/_files_at_first_start"
+    finished = _read_lines(spark, done)
+    if finished is not None and not finished.isEmpty():
         return
-    nothing = stream.where(F.spark_partition_id() < 0)
-    run_until_idle(writer_for(nothing))
+    early = _read_lines(spark, listed)
+    if early is None or early.isEmpty():
+        # The empty line tells a complete list of an empty folder from one never finished.
+        complete = spark.createDataFrame([("",)], "value string")
+        files_present(spark, path, settings.recursive).select("uri").union(complete).write.mode("append").text(listed)
+        early = spark.read.text(listed)
+    lines = landed_lines(spark, path, settings).select("value", F.col("_metadata.file_path").alias("uri"))
+    later = lines.join(early.select(F.col("value").alias("uri")), "uri", "left_anti")
+    run_until_idle(writer_for(later.select("value")))
     started = spark.sql("SELECT CAST(current_timestamp() AS STRING) AS t").first()["t"]
-    _write_text(spark, _marker_path(checkpoint), json.dumps({"first_start": started}))
+    _write_text(spark, done, json.dumps({"first_start": started}))
 
 
 # ------------------------------------------------------------------------ schema store
@@ -186,125 +206,114 @@ class SchemaStore:
     """A schema kept as JSON at a caller-given location (any Hadoop file system).
 
     Every change is written as a new version next to the earlier ones, which stay in
-    place; the latest version is the stored schema. With the schema it keeps how far
-    inference has read (the latest modification time of the files it looked at), so a
-    later inference only reads files that landed since.
+    place; the latest version is the stored schema. Next to it lies the list of files that
+    inference has read, so a later inference reads every other file, whatever its time.
     """
 
     def __init__(self, location: str):
         self.location = location.rstrip("/") + "/schema"
+        self.files = location.rstrip("/") + "/files"
 
     def _versions(self, spark: SparkSession) -> list[dict]:
-        try:
-            rows = spark.read.text(self.location, wholetext=True, recursiveFileLookup=True).collect()
-        except Exception:
-            return []
+        stored = _read_lines(spark, self.location, wholetext=True, recursiveFileLookup=True)
+        rows = stored.collect() if stored is not None else []
         return sorted((json.loads(r[0]) for r in rows), key=lambda e: e["version"])
 
-    def load_entry(self, spark: SparkSession) -> tuple[StructType, int | None] | None:
-        versions = self._versions(spark)
-        if not versions:
-            return None
-        entry = versions[-1]
-        return StructType.fromJson(entry["schema"]), entry.get("read_through")
-
     def load(self, spark: SparkSession) -> StructType | None:
-        entry = self.load_entry(spark)
-        return entry[0] if entry else None
+        versions = self._versions(spark)
+        return StructType.fromJson(versions[-1]["schema"]) if versions else None
 
-    def save(self, spark: SparkSession, schema: StructType, read_through: int | None = None) -> None:
+    def save(self, spark: SparkSession, schema: StructType) -> None:
         versions = self._versions(spark)
         version = versions[-1]["version"] + 1 if versions else 1
-        entry = {"version": version, "schema": json.loads(schema.json()), "read_through": read_through}
+        entry = {"version": version, "schema": json.loads(schema.json())}
         _write_text(spark, f"{self.location}/v{version:06d}", json.dumps(entry))
 
+    def new_files(self, spark: SparkSession, path: str) -> list[str]:
+        """Files under ``path`` that no inference has read yet.
 
-@dataclass(frozen=True)
-class Inferred:
-    schema: StructType
-    # Latest modification time (microseconds) of the files read, None if none was read.
-    read_through: int | None
+        The list is as long as the listing Spark itself keeps to plan a scan of them.
+        """
+        present = files_present(spark, path).select("path")
+        read = _read_lines(spark, self.files)
+        if read is not None:
+            present = present.join(read.toDF("path"), "path", "left_anti")
+        return [row["path"] for row in present.collect()]
 
+    def mark_read(self, spark: SparkSession, files: list[str]) -> None:
+        if files:
+            spark.createDataFrame([(f,) for f in files], "value string").write.mode("append").text(self.files)
 
-def infer_json_schema(
-    spark: SparkSession,
-    path: str,
-    typed: bool = False,
-    recursive: bool = True,
-    since: int | None = None,
-) -> Inferred:
-    """Infer the landed JSON lines' schema from the files under ``path``.
+
+def _literal_paths(files: list[str]) -> list[str]:
+    """File names as read paths, in which some characters would stand for any text."""
+    return [re.sub(r"([\\{}\[\]*?])", r"\\\1", name) for name in files]
+
+
+def infer_json_schema(spark: SparkSession, files: str | list[str], typed: bool = False) -> StructType:
+    """Infer the landed JSON lines' schema from a folder (at any depth) or a list of files.
 
     Untyped (the default) makes every top-level field text; typed uses Spark's JSON type
     inference. Fields are ordered by their mean position within the lines, then by name;
-    lines that are not JSON objects contribute nothing. With ``since`` only files
-    modified after that time (microseconds) are read; older files are pruned by the scan
-    before any byte is read. One distributed aggregation.
+    lines that are not JSON objects contribute nothing. One distributed aggregation.
     """
-    lines = spark.read.text(path, recursiveFileLookup=recursive, lineSep="\n").select(
-        "value", F.unix_micros("_metadata.file_modification_time").alias("mtime")
-    )
-    if since is not None:
-        lines = lines.where(F.col("mtime") > F.lit(since))
+    lines = spark.read.text(files, recursiveFileLookup=True, lineSep="\n")
     keys = (
-        lines.select("mtime", F.posexplode(F.json_object_keys("value")).alias("pos", "key"))
+        lines.select(F.posexplode(F.json_object_keys("value")).alias("pos", "key"))
         .groupBy("key")
-        .agg(F.avg("pos").alias("at"), F.max("mtime").alias("mtime"))
+        .agg(F.avg("pos").alias("at"))
         .orderBy("at", "key")
         .collect()
     )
     order = [r["key"] for r in keys]
-    read_through = max((r["mtime"] for r in keys), default=None)
     if not typed:
-        return Inferred(StructType([StructField(n, StringType()) for n in order]), read_through)
-    reader = spark.read.option("recursiveFileLookup", recursive)
-    if since is not None:
-        after = datetime.datetime.fromtimestamp(since // 1_000_000, datetime.timezone.utc)
-        reader = reader.option("modifiedAfter", after.strftime("%Y-%m-%dT%H:%M:%S"))
-    typed_schema = reader.json(path).schema
+        return StructType([StructField(n, StringType()) for n in order])
+    typed_schema = spark.read.json(files, recursiveFileLookup=True).schema
     by_name = {f.name: f for f in typed_schema.fields if f.name != "_corrupt_record"}
-    return Inferred(StructType([by_name[n] for n in order if n in by_name]), read_through)
+    return StructType([by_name[n] for n in order if n in by_name])
 
 
 def stored_or_inferred_schema(
     spark: SparkSession, path: str, store: SchemaStore, typed: bool = False
 ) -> StructType:
     """The stored schema; at the first start, infer it from ``path`` and store it."""
-    entry = store.load_entry(spark)
-    if entry is not None:
-        return entry[0]
-    inferred = infer_json_schema(spark, path, typed)
-    store.save(spark, inferred.schema, inferred.read_through)
-    return inferred.schema
+    stored = store.load(spark)
+    if stored is not None:
+        return stored
+    files = store.new_files(spark, path)
+    schema = infer_json_schema(spark, _literal_paths(files), typed) if files else StructType([])
+    store.save(spark, schema)
+    store.mark_read(spark, files)
+    return schema
 
 
 def evolve_schema(
     spark: SparkSession, path: str, store: SchemaStore, policy: str = "merge", typed: bool = False
 ) -> StructType:
-    """Compare the stored schema with the files landed since and apply ``policy``.
+    """Compare the stored schema with the files that no inference has read and apply ``policy``.
 
     ``merge`` appends new fields after the stored ones and stores the result; ``fail``
     raises :class:`SchemaChangedError` naming the new fields. A field whose type changed
-    always fails. Only files modified after the last inference are read.
+    always fails. Files that made it fail count as unread, so the next start fails as well.
     """
+    if policy not in ("merge", "fail"):
+        raise ValueError(f"unknown schema policy: {policy}")
     stored = stored_or_inferred_schema(spark, path, store, typed)
-    _, read_through = store.load_entry(spark)
-    current = infer_json_schema(spark, path, typed, since=read_through)
+    files = store.new_files(spark, path)
+    if not files:
+        return stored
+    current = infer_json_schema(spark, _literal_paths(files), typed)
     known = {f.name: f for f in stored.fields}
-    changed = [
-        f.name for f in current.schema.fields if f.name in known and known[f.name].dataType != f.dataType
-    ]
+    changed = [f.name for f in current.fields if f.name in known and known[f.name].dataType != f.dataType]
     if changed:
         raise SchemaChangedError(f"fields changed type: {', '.join(changed)}")
-    new = [f for f in current.schema.fields if f.name not in known]
+    new = [f for f in current.fields if f.name not in known]
     if new and policy == "fail":
         raise SchemaChangedError("new fields in landed files: " + ", ".join(f.name for f in new))
-    if policy not in ("merge", "fail"):
-        raise ValueError(f"unknown schema policy: {policy}")
     merged = StructType(list(stored.fields) + new)
-    latest = max((t for t in (read_through, current.read_through) if t is not None), default=None)
-    if new or latest != read_through:
-        store.save(spark, merged, latest)
+    if new:
+        store.save(spark, merged)
+    store.mark_read(spark, files)
     return merged
 
 

@@ -16,6 +16,7 @@ from brooklet.streaming.files import (
     batch_sizes,
     evolve_schema,
     file_stream,
+    infer_json_schema,
     landed_lines,
     parse_json_lines,
     run_until_idle,
@@ -92,11 +93,10 @@ def test_nested_rewrites_and_old_files(spark, dirs):
 
 def test_skip_existing_survives_restart(spark, dirs):
     put(dirs["land"], "early.txt", ["early"], 1_700_000_000)
-    stream = landed_lines(spark, dirs["land"])
-    skip_existing_files(spark, stream, lambda df: sink(df, dirs["out"], dirs["ck"]), dirs["ck"])
+    skip_existing_files(spark, dirs["land"], lambda df: sink(df, dirs["out"], dirs["ck"]), dirs["ck"])
     put(dirs["land"], "late.txt", ["late"], 1_600_000_000)  # older time, but arrives later
     run_until_idle(sink(landed_lines(spark, dirs["land"]), dirs["out"], dirs["ck"]))
-    skip_existing_files(spark, landed_lines(spark, dirs["land"]), lambda df: sink(df, dirs["out"], dirs["ck"]), dirs["ck"])
+    skip_existing_files(spark, dirs["land"], lambda df: sink(df, dirs["out"], dirs["ck"]), dirs["ck"])
     run_until_idle(sink(landed_lines(spark, dirs["land"]), dirs["out"], dirs["ck"]))
     assert values(spark, dirs["out"]) == ["late"]
 
@@ -123,10 +123,10 @@ def test_schema_store_merge_and_fail(spark, dirs):
 
 def test_continuous_events_job(spark, dirs):
     from brooklet.plans import events
-    from brooklet.streaming.events import start_events_layers
+    from brooklet.streaming.events import RULE_COUNTS_TABLE, start_events_layers, stored_rule_counts
     from brooklet.streaming.files import run_for
 
-    for table in (events.BRONZE_TABLE, events.SILVER_TABLE, events.GOLD_TABLE):
+    for table in (events.BRONZE_TABLE, events.SILVER_TABLE, events.GOLD_TABLE, RULE_COUNTS_TABLE):
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     # Made-up bus messages: two hours of one event type, then a much later event that
     # moves the watermark past both hours; one truncated line.
@@ -141,7 +141,8 @@ def test_continuous_events_job(spark, dirs):
     try:
         start = time.monotonic()
         while time.monotonic() - start < 120:
-            if spark.table(events.GOLD_TABLE).count() >= 2:
+            counted = stored_rule_counts(spark).where("rule = 'valid_event_id'").selectExpr("sum(passed + failed)")
+            if spark.table(events.GOLD_TABLE).count() >= 2 and counted.first()[0] == 4:
                 break
             time.sleep(1)
     finally:
@@ -150,20 +151,40 @@ def test_continuous_events_job(spark, dirs):
     assert spark.table(events.SILVER_TABLE).where("event_id IS NULL").count() == 1
     gold = sorted((r["hour"].hour, r["events_per_hour"]) for r in spark.table(events.GOLD_TABLE).collect())
     assert gold == [(10, 1), (11, 1)]
+    totals = stored_rule_counts(spark).groupBy("rule").sum("passed", "failed").collect()
+    assert sorted(map(tuple, totals)) == [("valid_event_id", 3, 1), ("valid_event_time", 3, 1)]
 
 
-def test_inference_reads_only_files_landed_since(spark, dirs):
-    from brooklet.streaming.files import infer_json_schema
+def test_file_landed_during_a_crashed_first_start_is_kept(spark, dirs):
+    put(dirs["land"], "early one.txt", ["early"], 1_700_000_000)
 
-    put(dirs["land"], "a.json", ['{"n": 1, "s": "x"}'], 1_700_000_000)
-    first = infer_json_schema(spark, dirs["land"], typed=True)
-    assert [(f.name, f.dataType.simpleString()) for f in first.schema.fields] == [("n", "bigint"), ("s", "string")]
-    assert first.read_through == 1_700_000_000 * 1_000_000
-    put(dirs["land"], "b.json", ['{"n": 2, "s": "y", "t": 1.5}'], 1_700_000_100)
-    later = infer_json_schema(spark, dirs["land"], typed=True, since=first.read_through)
-    assert later.schema.fieldNames() == ["n", "s", "t"]
-    assert later.read_through == 1_700_000_100 * 1_000_000
-    assert infer_json_schema(spark, dirs["land"], since=later.read_through).schema.fieldNames() == []
+    def crash(df):
+        raise RuntimeError("crash before the first run")
+
+    with pytest.raises(RuntimeError, match="crash"):
+        skip_existing_files(spark, dirs["land"], crash, dirs["ck"])
+    put(dirs["land"], "late one.txt", ["late"], 1_600_000_000)
+    skip_existing_files(spark, dirs["land"], lambda df: sink(df, dirs["out"], dirs["ck"]), dirs["ck"])
+    run_until_idle(sink(landed_lines(spark, dirs["land"]), dirs["out"], dirs["ck"]))
+    assert values(spark, dirs["out"]) == ["late"]
+
+
+def test_inference_types_fields(spark, dirs):
+    put(dirs["land"], "a.json", ['{"n": 1, "s": "x", "t": 1.5}', "[1]", ""], 1_700_000_000)
+    schema = infer_json_schema(spark, dirs["land"], typed=True)
+    assert schema.simpleString() == "struct<n:bigint,s:string,t:double>"
+
+
+def test_new_field_in_a_file_with_an_older_time(spark, dirs):
+    put(dirs["land"], "a.json", ['{"x": 1}'], 1_700_000_000)
+    store = SchemaStore(dirs["schema"])
+    stored_or_inferred_schema(spark, dirs["land"], store)
+    put(dirs["land"], "back/f[1] {b}.json", ['{"x": 2, "y": 3}'], 1_600_000_000)
+    for _ in range(2):
+        with pytest.raises(SchemaChangedError, match="y"):
+            evolve_schema(spark, dirs["land"], store, policy="fail")
+    assert evolve_schema(spark, dirs["land"], store).fieldNames() == ["x", "y"]
+    assert store.new_files(spark, dirs["land"]) == []
 
 
 def test_hourly_stream_drops_rows_behind_the_watermark(spark, dirs):
@@ -206,3 +227,25 @@ def test_run_cut_short_is_a_failure(spark, dirs):
     with pytest.raises(TimeoutError):
         run_for([query], 0.5, must_finish=True)
     assert not query.isActive
+
+
+def test_landed_file_read_in_several_splits_counts_once_in_full(spark, dirs):
+    from brooklet.plans import events
+    from brooklet.streaming.events import RULE_COUNTS_TABLE, run_events_layers
+
+    for table in (events.BRONZE_TABLE, events.SILVER_TABLE, events.GOLD_TABLE, RULE_COUNTS_TABLE):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    # Made-up events: one file over six hours in falling order, then one that closes them.
+    lines = [
+        json.dumps({"event_id": f"{i}", "event_type": "view", "event_time": f"2024-01-01T{15 - i // 50:02d}:00:00Z"})
+        for i in range(300)
+    ]
+    put(dirs["land"], "a.json", lines, 1_700_000_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        run_events_layers(spark, dirs["land"], dirs["ck"], close_open_hours=False)
+        put(dirs["land"], "b.json", [lines[0].replace("T15", "T20")], 1_700_000_100)
+        gold = run_events_layers(spark, dirs["land"], dirs["ck"])
+        assert sorted((r["hour"].hour, r["events_per_hour"]) for r in gold.collect()) == [(h, 50) for h in range(10, 16)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
