@@ -16,8 +16,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+# Rows are encoded and decoded for about this many bytes at a time.
+PIECE_BYTES = 1 << 20
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, PIECE_BYTES * batch.num_rows // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -47,6 +58,8 @@ class ChatTemplate:
         return text
 
     def tokenizer(self) -> Tokenizer:
+        # Tasks already keep every core busy.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(self.tokenizer_file)
         tokenizer.encode_special_tokens = True
         return tokenizer
@@ -65,9 +78,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = template.tokenizer()
-        for batch in batches:
+        for batch in _pieces(batches):
             parts = [[template.escape(x or "") for x in batch.column(k).to_pylist()] for k in (2, 3)]
-            ids = [[x.ids for x in tokenizer.encode_batch(part, add_special_tokens=False)] for part in parts]
+            ids = [[x.ids for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)] for part in parts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *map(pa.array, parts),
                  *[pa.array(x, pa.list_(pa.int32())) for x in ids]],
@@ -77,22 +90,25 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
     def splice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = template.tokenizer().get_vocab_size()
         learned_roles = {template.escape(x) for x in template.learned_roles}
-        for batch in batches:
+        role_mark, text_mark, end_mark = np.arange(first, first + 3, dtype=np.int32)[:, None]
+        for batch in _pieces(batches):
             tokens, learned, formatted = [], [], []
-            for turns in batch.column(1).to_pylist():
-                ids, steps, written = [], [], []
-                for turn in turns:
-                    ids += [first, *turn["role_ids"], first + 1]
-                    start = len(ids)
-                    ids += [*turn["text_ids"], first + 2]
-                    if turn["role"] in learned_roles:
-                        steps += [(start, 1), (len(ids) - 1, -1)]
-                    written += [template.role, turn["role"], template.text, turn["text"], template.end]
+            for k in range(batch.num_rows):
+                _, roles, texts, *encoded = batch.column(1)[k].values.flatten()
+                role_ids, text_ids = (np.split(x.values.to_numpy(), x.offsets.to_numpy())[1:-1] for x in encoded)
+                ids, steps, written, size = [], [], [], 0
+                for role, text, role_part, text_part in zip(roles.to_pylist(), texts.to_pylist(), role_ids, text_ids):
+                    ids += [role_mark, role_part, text_mark, text_part, end_mark]
+                    start = size + len(role_part) + 2
+                    size = start + len(text_part) + 1
+                    if role in learned_roles:
+                        steps += [(start, 1), (size - 1, -1)]
+                    written += [template.role, role, template.text, text, template.end]
                 # The mask is the running sum of steps up at a learned text and down after it.
-                change = np.zeros(len(ids) + 1, dtype=np.int8)
+                change = np.zeros(size + 1, dtype=np.int8)
                 for place, step in steps:
                     change[place] += step
-                tokens.append(ids)
+                tokens.append(np.concatenate(ids))
                 learned.append(np.cumsum(change[:-1]).astype(bool))
                 formatted.append("".join(written))
             yield pa.RecordBatch.from_arrays(
@@ -116,18 +132,20 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
 def read_conversations(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """``conv_id``, ``turns`` (array of role and text) and ``learned_text`` from the tokens alone.
 
-    Undoes format_conversations(): learned_text joins the unescaped texts under the mask.
+    Undoes format_conversations(): learned_text joins the unescaped texts under the mask. Other
+    columns of ``formatted`` are kept, unless they have the name of a new one.
     """
     template = template or ChatTemplate()
+    others = [c for c in formatted.columns if c not in ("conv_id", "tokens", "learned", "turns", "learned_text")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = template.tokenizer()
         first = tokenizer.get_vocab_size()
-        for batch in batches:
+        for batch in _pieces(batches):
             ids, owners, flags = [], [], []
             for k in range(batch.num_rows):
-                tokens = np.array(batch.column(1)[k].as_py(), dtype=np.int64)
-                mask = np.array(batch.column(2)[k].as_py(), dtype=bool)
+                tokens = batch.column(1)[k].values.to_numpy()
+                mask = batch.column(2)[k].values.to_numpy(zero_copy_only=False)
                 marks = np.flatnonzero(tokens >= first)
                 for low, high in zip(marks[:-1], marks[1:]):
                     if tokens[low] < first + 2:  # the part after a role or text mark
@@ -136,18 +154,18 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate | None = Non
                         flags.append(bool(mask[low + 1 : high].any()))
             parts = [template.unescape(x) for x in tokenizer.decode_batch(ids, skip_special_tokens=False)]
             turns: list[list[dict[str, str]]] = [[] for _ in range(batch.num_rows)]
-            learned = [""] * batch.num_rows
+            learned: list[list[str]] = [[] for _ in range(batch.num_rows)]
             for k in range(0, len(parts), 2):
                 turns[owners[k]].append({"role": parts[k], "text": parts[k + 1]})
                 if flags[k + 1]:
-                    learned[owners[k]] += parts[k + 1]
+                    learned[owners[k]].append(parts[k + 1])
             kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(turns, kind), pa.array(learned, pa.string())],
-                ["conv_id", "turns", "learned_text"],
+                [batch.column(0), pa.array(turns, kind), pa.array(["".join(x) for x in learned], pa.string()),
+                 *batch.columns[3:]],
+                ["conv_id", "turns", "learned_text", *others],
             )
 
-    kind = formatted.schema["conv_id"].dataType.simpleString()
-    return formatted.select("conv_id", "tokens", "learned").mapInArrow(
-        read, f"conv_id {kind}, turns array<struct<role:string,text:string>>, learned_text string"
-    )
+    given = formatted.select("conv_id", "tokens", "learned", *others)
+    texts = StructType.fromDDL("turns array<struct<role:string,text:string>>, learned_text string")
+    return given.mapInArrow(read, StructType([given.schema[0], *texts, *given.schema[3:]]))
