@@ -23,8 +23,12 @@ from brooklet.llm.words import text_slices, word_hashes
 VOCABULARY = 4_096
 # Counts of this many frequent words go to every task; the rest are joined.
 FREQUENT = 400_000
-# Texts the recurrent part learns from. The counts cover all training texts.
-SAMPLE_TEXTS = 1_500
+# The recurrent part reads all training texts this many times. Each time, tasks fit the same weights
+# to about TASK_TOKENS words each, and the mean of their results goes into the next round.
+ROUNDS = 2
+TASK_TOKENS = 1 << 21
+# The weights are averaged in this many slices.
+SLICES = 64
 END = np.uint64(0)
 
 
@@ -126,23 +130,86 @@ def count_words(docs: DataFrame) -> DataFrame:
     )
 
 
-def train(docs: DataFrame, counts: DataFrame, *, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
-    """Build the vocabulary from ``counts`` and fit the recurrent part to a sample of ``docs``.
+def _number(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for tokens, bounds in _tokens(batch.column(1)):
+                size = len(bounds) - 1
+                texts = np.split(model.numbered(tokens).astype(np.uint16), bounds[1:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(done, size), pa.array([x.tobytes() for x in texts], pa.binary())],
+                    ["row_key", "numbers"],
+                )
+                done += size
+
+    return run
+
+
+def _fit(network: RecurrentModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, count, held, size = None, 0, [], 0
+        for batch in batches:
+            for numbers in batch.column(1):
+                held.append(np.frombuffer(numbers.as_py(), dtype=np.uint16))
+                size += len(held[-1])
+                if size >= 4 * TASK_TOKENS:
+                    network.fit(held, epochs=1)
+                    held, size = [], 0
+            if first is None and batch.num_rows:
+                first = batch.column(0)[0].as_py()
+            count += batch.num_rows
+        if not count:
+            return
+        network.fit(held, epochs=1)
+        slices = [x.tobytes() for x in np.array_split(network.weights(), SLICES)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(SLICES), pa.int32()), pa.array([first] * SLICES, pa.int64()),
+             pa.array([count] * SLICES, pa.int64()), pa.array(slices, pa.binary())],
+            ["slice", "row_key", "texts", "weights"],
+        )
+
+    return run
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each slice, every result counting by its number of texts."""
+    sums: dict[int, np.ndarray] = {}
+    texts: dict[int, int] = {}
+    for batch in batches:
+        for k, _, count, weights in zip(*(column.to_pylist() for column in batch.columns)):
+            sums[k] = sums.get(k, 0) + count * np.frombuffer(weights, dtype=np.float32).astype(float)
+            texts[k] = texts.get(k, 0) + count
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(list(sums), pa.int32()), pa.array([(sums[k] / texts[k]).tobytes() for k in sums], pa.binary())],
+        ["slice", "weights"],
+    )
+
 
-    The sample is ``sample_texts`` texts chosen by a hash of their id. Without any text the
-    model knows no word.
+def train(docs: DataFrame, counts: DataFrame) -> LanguageModel:
+    """Build the vocabulary from ``counts`` and fit the recurrent part to all texts of ``docs``.
+
+    Texts are dealt to tasks by a hash, so the result does not depend on how ``docs`` is stored.
+    Without any text the model knows no word.
     """
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
     model = LanguageModel(frequent.sort_by([("count", "descending"), ("word", "ascending")]), total, distinct)
-    ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
-    texts = docs.join(F.broadcast(ids.distinct()), "doc_id").select("doc_id", "text").toArrow().sort_by("doc_id")
-    sample = []
-    for chunk in texts["text"].chunks:
-        for tokens, bounds in _tokens(chunk):
-            sample += np.split(model.numbered(tokens), bounds[1:-1])
-    order = np.random.default_rng(0).permutation(len(sample))
-    model.network.fit([sample[k] for k in order])
+    numbered = stored(
+        docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
+        .mapInArrow(_number(model), "row_key long, numbers binary"),
+        "numbered",
+    )
+    tasks = max(1, round(total / TASK_TOKENS))
+    dealt = numbered.repartitionById(tasks, F.pmod("row_key", F.lit(tasks)).cast("int")).sortWithinPartitions("row_key")
+    for _ in range(ROUNDS):
+        fitted = dealt.mapInArrow(_fit(model.network), "slice int, row_key long, texts long, weights binary")
+        means = (
+            fitted.repartition("slice").sortWithinPartitions("slice", "row_key")
+            .mapInArrow(_average, "slice int, weights binary").toArrow().sort_by("slice")
+        )
+        if means.num_rows:
+            model.network.set_weights(np.frombuffer(b"".join(means["weights"].to_pylist())))
     return model
 
 

@@ -41,6 +41,16 @@ class RecurrentModel:
         }
         self._seen = {name: np.full_like(part, 1e-3) for name, part in self.parts.items()}
 
+    def weights(self) -> np.ndarray:
+        """All weights and the sums that set their step sizes, in one row."""
+        return np.concatenate([part.ravel() for group in (self.parts, self._seen) for part in group.values()])
+
+    def set_weights(self, weights: np.ndarray) -> None:
+        for group in (self.parts, self._seen):
+            for name, part in group.items():
+                group[name] = weights[: part.size].reshape(part.shape).astype(np.float32)
+                weights = weights[part.size :]
+
     def _step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         h = self.hidden
         entering = self.parts["enter"][word] + self.parts["gate"]
@@ -92,16 +102,17 @@ class RecurrentModel:
     def fit(self, texts: list[np.ndarray], streams: int = 64, window: int = 20, epochs: int = 2, rate: float = 0.1) -> None:
         """Truncated backpropagation through time over texts that each end with word 0.
 
-        The texts are laid end to end in parallel streams. The state is carried from window to
-        window, errors only within one, and word 0 clears the state for the next text.
+        The texts are laid end to end in parallel streams; the first ones fill up the last stream.
+        The state is carried from window to window, errors only within one, and word 0 clears the
+        state for the next text.
         """
         joined = np.concatenate([[0], *texts]) if texts else np.zeros(1, dtype=np.int64)
-        steps = (len(joined) - 1) // streams
+        steps = -(-(len(joined) - 1) // streams)
         h = self.hidden
         if not steps:
             return
-        before = joined[: steps * streams].reshape(streams, steps).T
-        after = joined[1 : steps * streams + 1].reshape(streams, steps).T
+        before = np.resize(joined[:-1], steps * streams).reshape(streams, steps).T
+        after = np.resize(joined[1:], steps * streams).reshape(streams, steps).T
         for _ in range(epochs):
             state = np.zeros((streams, h), dtype=np.float32)
             for low in range(0, steps, window):

@@ -14,6 +14,7 @@ from brooklet.llm.decontamination import find_leaks, phrases_of, positional_inde
 from brooklet.llm.exact_substrings import remove_repeats
 from brooklet.llm.mixing import mix_sources, plan_mix
 from brooklet.llm.quality_rules import apply_rules
+from brooklet.llm.recurrent import RecurrentModel
 from brooklet.llm.sharding import assign_shards, claimed_slots, shard_names
 from brooklet.llm.suffixes import sort_suffixes
 
@@ -168,3 +169,12 @@ def test_model_beats_counts_on_held_out_texts(spark):
     assert (got[900].n_tokens, got[900].n_known, got[900].train_tokens) == (1, 1, total)
     assert got[900].base_score == pytest.approx(np.log10(301 / (total + 82)))
     assert (got[901].n_tokens, got[901].n_known) == (2, 1)
+
+
+def test_model_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TASK_TOKENS", 1000)
+    docs = _docs(spark, [(k, f"word{k}") for k in range(2000)])
+    network = language_model.train(docs, language_model.count_words(docs)).network
+    untrained = RecurrentModel(np.ones(2002))
+    changed = (network.parts["enter"] != untrained.parts["enter"]).any(axis=1)
+    assert len(changed) == 2002 and changed[2:].all()
