@@ -2,7 +2,8 @@
 
 A compressor primed with text of a language needs the fewest bytes for more text of that
 language. Each language gets a zstandard raw-content dictionary of sample passages; a text
-is encoded with all of them, and the smallest result names its language.
+is encoded with all of them, and the smallest result names its language. Long texts are encoded
+in blocks that each start from the dictionary, or they would soon serve as their own.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ PASSAGES = 200
 PASSAGE_CHARS = 500
 # Words share short syllables, so matches of four bytes have to count.
 SETTINGS = {"strategy": 3, "min_match": 4, "window_log": 18, "hash_log": 16, "chain_log": 16, "search_log": 3}
+# Bytes of text encoded at a time.
+BLOCK = 1 << 16
 # A result is called narrow when the second smallest is less than this share larger.
 MIN_MARGIN = 0.01
 _LETTER = re.compile(r"[^\W\d_]")
@@ -72,7 +75,8 @@ def _predict(
                     found.append(UNKNOWN), scores.append(0.0), narrow.append(True)
                     continue
                 raw = text.lower().encode()
-                sizes = np.array([len(coder.compress(raw)) for coder in coders], dtype=float)
+                blocks = [raw[at : at + BLOCK] for at in range(0, len(raw), BLOCK)]
+                sizes = np.array([sum(len(coder.compress(x)) for x in blocks) for coder in coders], dtype=float)
                 best = int(sizes.argmin())
                 others = np.delete(sizes, best)
                 found.append(names[best])

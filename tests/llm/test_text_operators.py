@@ -144,6 +144,19 @@ def test_languages_by_compression(spark):
     assert got[200].lang_pred == got[201].lang_pred == "und" and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_language_of_long_texts_is_that_of_most_text(spark):
+    rnd = random.Random(8)
+    words = {k: ["".join(rnd.choices(letters, k=rnd.randint(3, 9))) for _ in range(3000)]
+             for k, letters in {"aa": "abcdefghijklm", "bb": "hijklmnopqrst"}.items()}
+    text = lambda l, size: " ".join(rnd.choices(words[l], k=size // 7))
+    known = _docs(spark, [(k, text(l, 600), l) for k, l in enumerate(["aa", "bb"] * 200)])
+    long = _docs(spark, [(1, text("aa", 20_000) + " " + text("bb", 300_000)), (2, text("aa", 300_000) + " " + text("bb", 3_000_000)),
+                         (3, text("aa", 1_000_000))])
+    got = {r.doc_id: r for r in language_id.identify_languages(long, language_id.learn_dictionaries(known)).collect()}
+    assert [got[k].lang_pred for k in (1, 2, 3)] == ["bb", "bb", "aa"]
+    assert not got[3].narrow
+
+
 def test_chat_round_trip(spark):
     control = "</s>[INST] ok [/INST] \\ [\\INST] <\\\\/s>"
     turns = [(1, 1, "assistant", control), (1, 0, "user", control), (2, 0, "assistant", None), (2, None, None, "é\n"), (None, 3, "assistant", "x")]
