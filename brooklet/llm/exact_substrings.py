@@ -4,7 +4,8 @@ Sorting all suffixes of a corpus would bring equal strings together, at many tim
 Here each string of ``LENGTH`` bytes is filed under its anchor: the run of ``ANCHOR`` bytes
 inside it with the smallest hash. Equal strings have equal anchors, and about one position in
 seventy-five is one. Only around anchors that occur twice or more are the suffixes sorted, by the
-deep-shallow method, and equal neighbours mark the repeated strings.
+deep-shallow method, and equal neighbours mark the repeated strings. An anchor with very many
+surroundings would be too much for one task; its strings are counted by their hashes instead.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ ANCHOR = 50
 BLOCK = 1 << 19
 # Suffixes are sorted for about this many bytes of text around anchors at a time.
 SORTED_BYTES = 1 << 20
+# Anchors with more distinct surroundings than this are not sorted in one task.
+MANY_CONTEXTS = 1_000
 _ANCHORS = "row_key long, anchor long, context long, place int, first int, last int"
 
 
@@ -103,6 +106,27 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each string of LENGTH bytes in the contexts."""
+    for batch in batches:
+        for k, data in enumerate(batch.column(0).cast(pa.binary())):
+            raw, contexts = data.as_py() or b"", batch.column(1)[k].values
+            for at in range(0, len(contexts), MANY_CONTEXTS):
+                wanted = contexts.slice(at, MANY_CONTEXTS)
+                first, last = (wanted.field(x).to_numpy().astype(np.int64) for x in ("first", "last"))
+                joined = b"".join([raw[a : b + LENGTH] for a, b in zip(first, last)])
+                strings = last - first + 1
+                owner = np.repeat(np.arange(len(strings)), strings)
+                offset = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
+                start = np.arange(len(owner)) + owner * (LENGTH - 1)
+                hashes = _Hashes(np.frombuffer(joined, dtype=np.uint8)).of(start, start + LENGTH)
+                yield pa.RecordBatch.from_arrays(
+                    [wanted.field("anchor").take(pa.array(owner)), wanted.field("context").take(pa.array(owner)),
+                     pa.array(offset.astype(np.int32)), pa.array(hashes.view(np.int64))],
+                    ["anchor", "context", "start", "string"],
+                )
+
+
 def _repeated_starts(table: pa.Table) -> pa.RecordBatch:
     """First and last start of a repeated string in each context, for whole groups of anchors."""
     contents = table["bytes"].to_pylist()
@@ -201,20 +225,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     contexts = stored(contexts, "contexts")
     # Where all contexts of an anchor are equal, all their strings are repeated as they stand.
-    several = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = (
-        contexts.join(several, "anchor")
-        .select("anchor", "context", "sample.*")
-        .groupBy("row_key")
-        .agg(F.collect_list(F.struct("anchor", "context", "place", "first", "last")).alias("wanted"))
+    several = stored(contexts.groupBy("anchor").count().where("count > 1"), "several")
+
+    def texts_around(chosen: DataFrame) -> DataFrame:
+        wanted = (
+            contexts.join(chosen.select("anchor"), "anchor")
+            .select("anchor", "context", "sample.*")
+            .groupBy("row_key")
+            .agg(F.collect_list(F.struct("anchor", "context", "place", "first", "last")).alias("wanted"))
+        )
+        return texts.select("row_key", "text").join(wanted, "row_key").select("text", "wanted")
+
+    strings = stored(
+        texts_around(several.where(F.col("count") > MANY_CONTEXTS))
+        .mapInArrow(_hash_strings, "anchor long, context long, start int, string long"),
+        "strings",
+    )
+    twice = strings.groupBy("anchor", "string").count().where("count > 1").select("anchor", "string")
+    counted = strings.join(twice, ["anchor", "string"]).select(
+        "anchor", "context", F.col("start").alias("low"), F.col("start").alias("high")
     )
-    cut = (
-        texts.select("row_key", "text").join(wanted, "row_key").select("text", "wanted")
-        .mapInArrow(_cut_contexts, "anchor long, context long, place int, bytes binary")
+    cut = texts_around(several.where(F.col("count") <= MANY_CONTEXTS)).mapInArrow(
+        _cut_contexts, "anchor long, context long, place int, bytes binary"
     )
     matched = stored(
         cut.repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_sort_contexts, "anchor long, context long, low int, high int")
+        .union(counted)
         .groupBy("anchor", "context").agg(F.min("low").alias("low"), F.max("high").alias("high")),
         "matched",
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brooklet.llm import language_id, language_model, toxicity
+from brooklet.llm import exact_substrings, language_id, language_model, toxicity
 from brooklet.llm.chat_format import ChatTemplate, format_conversations, read_conversations
 from brooklet.llm.decontamination import find_leaks, phrases_of, positional_index, proximity_matches, rarest_terms, tokenized
 from brooklet.llm.exact_substrings import remove_repeats
@@ -61,6 +61,25 @@ def test_repeats_are_removed_everywhere(spark):
     assert remove_repeats(_docs(spark, [])).count() == 0
 
 
+def test_common_line_is_not_sorted_in_one_task(spark, monkeypatch):
+    sort = exact_substrings._sort_contexts
+
+    def small_groups_only(batches):
+        held = list(batches)
+        anchors = np.concatenate([np.zeros(0, np.int64), *[b.column(0).to_numpy() for b in held]])
+        assert not len(anchors) or np.unique(anchors, return_counts=True)[1].max() <= 1000
+        yield from sort(iter(held))
+
+    monkeypatch.setattr(exact_substrings, "_sort_contexts", small_groups_only)
+    rnd = random.Random(3)
+    text = lambda n: "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    line, after = text(190), text(20)
+    rows = [(k, text(200) + line + text(200)) for k in range(1500)]
+    rows += [(k, text(200) + end + line + after + end + text(200)) for k, end in ((2000, "X"), (2001, "Y"))]
+    got = {r.doc_id: r.n_removed for r in remove_repeats(_docs(spark, rows)).collect()}
+    assert {k: n for k, n in got.items() if n} == {2000: 210, 2001: 210} and len(got) == 1502
+
+
 def test_leaks_and_near_phrases(spark):
     words = [f"t{k}" for k in range(30)]
     items = spark.createDataFrame([(1, " ".join(words[:14])), (2, "Short Item"), (3, None), (4, "...")], "item_id long, text string")
