@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from brooklet.llm.acceptors import Acceptor, one_edit_apart
 from brooklet.llm.tables import read_table, stored
 
-LETTERS = re.compile("[a-zÀ-ÿ]+")
 MIN_LETTERS, MIN_COUNT = 5, 3
+# Whole runs: a shorter one matches nowhere, and a longer one from its start to its end.
+LETTERS = re.compile("[a-zÀ-ÿ]{%d,}" % MIN_LETTERS)
+# The words of longer texts are never all in memory.
+LONG_TEXT = 1 << 22
 # Every so many words, by a hash of document and word, one loses a letter.
 DAMAGED = 97
 PART_WORDS = 1_000
@@ -46,15 +49,16 @@ def count_words(docs: DataFrame, damaged: int | None = None) -> DataFrame:
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 # Only ASCII letters change case in bytes.
-                found = Counter(m.group() for m in LETTERS.finditer((text or "").encode().lower().decode()))
-                for word, n in found.items():
-                    if damaged:
-                        h = crc32(f"{key}:{word}".encode())
-                        if h % damaged == 0:
-                            place = h % len(word)
-                            word = word[:place] + word[place + 1 :]
-                    if len(word) >= MIN_LETTERS:
-                        held[word] += n
+                text = (text or "").encode().lower().decode()
+                found = Counter(LETTERS.findall(text) if len(text) < LONG_TEXT else (m.group() for m in LETTERS.finditer(text)))
+                if damaged:
+                    start = crc32(f"{key}:".encode())
+                    for word in [w for w in found if crc32(w.encode(), start) % damaged == 0]:
+                        place = crc32(word.encode(), start) % len(word)
+                        if len(word) > MIN_LETTERS:
+                            held[word[:place] + word[place + 1 :]] += found[word]
+                        del found[word]
+                held.update(found)
                 if len(held) > HELD_WORDS:
                     yield _counts(held)
                     held.clear()

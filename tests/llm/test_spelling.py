@@ -51,6 +51,7 @@ def test_groups_equal_brute_force(spark, monkeypatch, part_words):
 
 def test_words_of_odd_texts(spark, monkeypatch):
     monkeypatch.setattr(spelling, "HELD_WORDS", 3)
+    monkeypatch.setattr(spelling, "LONG_TEXT", 20)
     texts = [None, "", "... 12", "Tischler tischler TISCHLER", "ÉTUDE étude ÉTude", "vier four vier", "l" * 100_000 + " langes", "langes Langes2langes"]
     rows = [(k, t, None) for k, t in enumerate(texts * 3)] + [(None, "Tischler", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, word int")
