@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brooklet.functions.parsing import parse_date_strict
-from brooklet.operators.quality import observe_rules, observed_counts, rule_counts
+from brooklet.operators.joins import join_lookup
+from brooklet.operators.quality import failed_rules, observe_rules, observed_counts, rule_counts
 from brooklet.sources.catalog import ensure_database, write_table
 from brooklet.sources.files import load_table, read_json_with_schema
 
@@ -34,6 +35,8 @@ SALES_RULES = {
 BRONZE_TABLE = "bronze.raw_sales"
 SILVER_TABLE = "silver.cleaned_sales"
 GOLD_TABLE = "gold.sales_summary"
+TRUSTED_TABLE = "silver.trusted_sales"
+QUARANTINE_TABLE = "silver.quarantined_sales"
 
 BRONZE_COMMENT = "Raw static sales files"
 SILVER_COMMENT = "Cleaned static sales data"
@@ -200,6 +203,60 @@ def refresh_sales_layers(
     return SalesRefresh(bronze=bronze, silver=silver, gold=gold, rule_counts=counts)
 
 
+@dataclass
+class QuarantineRefresh:
+    """Tables and day summary of one run of the quarantine job."""
+
+    trusted: DataFrame
+    quarantined: DataFrame
+    days: DataFrame
+
+
+def trusted_days(judged: DataFrame) -> DataFrame:
+    """Trusted and quarantined sales and the trusted revenue per sale day (null is a day too).
+
+    ``judged`` are silver rows with ``failed_rules``. The revenue of a day without a trusted
+    sale of known price and quantity is null.
+    """
+    trusted = F.size("failed_rules") == 0
+    return judged.groupBy("sale_date").agg(
+        F.count_if(trusted).alias("trusted_sales"),
+        F.count_if(~trusted).alias("quarantined_sales"),
+        F.sum(F.when(trusted, F.col("price") * F.col("quantity"))).alias("trusted_revenue"),
+    )
+
+
+def refresh_quarantine(
+    spark: SparkSession, landing_dir: str, fmt: str = "json", database_root: str | None = None
+) -> QuarantineRefresh:
+    """Split the cleaned sales into a trusted and a quarantine table and summarise both per day.
+
+    The dropped files are read and cleaned once, into the silver table; both tables and the
+    summary come from that stored result, which survives lost executors as a cache would not.
+    Quarantined rows carry the names of the rules they fail. Each run replaces the tables.
+    """
+    prepare_databases(spark, database_root)
+    load_bronze(spark, landing_dir, fmt)
+    silver, _ = build_silver(spark)
+    judged = silver.withColumn("failed_rules", failed_rules(SALES_RULES))
+    trusted = judged.where(F.size("failed_rules") == 0).drop("failed_rules")
+    write_table(trusted, TRUSTED_TABLE, "Sales that pass every rule", {"quality": "silver"})
+    quarantined = judged.where(F.size("failed_rules") > 0)
+    write_table(quarantined, QUARANTINE_TABLE, "Sales that fail a rule, with the failed rules", {"quality": "silver"})
+    return QuarantineRefresh(spark.table(TRUSTED_TABLE), spark.table(QUARANTINE_TABLE), trusted_days(judged))
+
+
+def category_revenue_per_day(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Revenue per catalog category and sale day; sales of unknown products drop out.
+
+    Sales are summed per product and day before the catalog is joined, so a product with a
+    large share of the sales is one row per day there.
+    """
+    per_product = sales_summary(silver).where("product_id IS NOT NULL")
+    with_category = join_lookup(per_product, catalog.select("product_id", "category"), "product_id")
+    return with_category.groupBy("category", "sale_date").agg(F.sum("total_revenue").alias("revenue"))
+
+
 def bronze_rows_from_records(records: DataFrame) -> DataFrame:
     """The records a landing folder holds: a rewritten path keeps only its latest version."""
     latest = records.groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
@@ -240,6 +297,19 @@ SELECT product_id, sale_date, SUM(price * quantity) AS total_revenue,
 FROM silver GROUP BY product_id, sale_date
 """
 
+SALES_QUARANTINE_SQL = f"""WITH silver AS ({SALES_SILVER_SQL}),
+judged AS (SELECT *, COALESCE(price > 0 AND product_id IS NOT NULL, FALSE) AS trusted FROM silver)
+SELECT sale_date, COUNT(*) FILTER (WHERE trusted) AS trusted_sales,
+       COUNT(*) FILTER (WHERE NOT trusted) AS quarantined_sales,
+       SUM(price * quantity) FILTER (WHERE trusted) AS trusted_revenue
+FROM judged GROUP BY sale_date
+"""
+
+CATEGORY_DAILY_REVENUE_SQL = f"""WITH silver AS ({SALES_SILVER_SQL})
+SELECT category, sale_date, SUM(price * quantity) AS revenue
+FROM silver JOIN catalog_products USING (product_id) GROUP BY category, sale_date
+"""
+
 DAILY_TOP_PRODUCTS_SQL = f"""WITH gold AS ({SALES_GOLD_SQL})
 SELECT sale_date, product_id, total_revenue, revenue_rank FROM (
   SELECT sale_date, product_id, total_revenue,
