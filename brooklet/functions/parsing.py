@@ -54,6 +54,13 @@ def parse_timestamp_pattern(c: str | Column, pattern: str) -> Column:
     return F.when(_col(c).rlike(f"^{digits}\\z"), F.try_to_timestamp(_col(c), F.lit(pattern)))
 
 
+def is_json_object(c: str | Column) -> Column:
+    """Whether text holds exactly one JSON value, and that begins as an object."""
+    c = _col(c)
+    one_value = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return one_value & c.rlike(r"^\s*\{")
+
+
 def parse_json_object(c: str | Column, schema: str | StructType) -> Column:
     """Text holding exactly one JSON object to a struct; null for anything else.
 
@@ -61,6 +68,4 @@ def parse_json_object(c: str | Column, schema: str | StructType) -> Column:
     null. A missing field, or one whose value does not fit its type, is null on its own.
     """
     c = _col(c)
-    one_value = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    is_object = c.rlike(r"^\s*\{")
-    return F.from_json(F.when(one_value & is_object, c), schema, {"allowSingleQuotes": "false"})
+    return F.from_json(F.when(is_json_object(c), c), schema, {"allowSingleQuotes": "false"})

@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from brooklet.functions.parsing import parse_iso_timestamp, parse_json_object, parse_timestamp_pattern
 from brooklet.operators.quality import observe_rules, observed_counts, rule_counts
+from brooklet.session import scratch_path
 from brooklet.sources.catalog import ensure_database, write_table
 from brooklet.sources.files import load_table
+from brooklet.sources.json_types import infer_and_store_schema
+from brooklet.streaming.files import SchemaStore
 
 # Fields of a landed message line; every field is read as text.
 EVENT_SCHEMA = "event_id string, event_type string, payload string, event_time string"
@@ -121,8 +124,6 @@ def event_time_pattern_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch_refresh(spark: SparkSession, tables_dir: str):
-    from brooklet.session import scratch_path
-
     return refresh_events_batch(
         spark, landed_lines(spark, tables_dir), scratch_path(spark, "warehouse")
     )
@@ -140,6 +141,12 @@ def events_hourly_counts_batch(spark: SparkSession, tables_dir: str) -> DataFram
     return _batch_refresh(spark, tables_dir)[2]
 
 
+def landed_typed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, fill and first landing of every message field; the schema is stored for later starts."""
+    store = SchemaStore(scratch_path(spark, "schemas"))
+    return infer_and_store_schema(load_table(spark, tables_dir, "landed_messages"), store)
+
+
 # SQL restatements (DuckDB). Lines that are not JSON objects give nulls.
 _FIELDS = """
 fields AS (

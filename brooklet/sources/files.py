@@ -7,8 +7,11 @@ over the data; inference is offered only where a job asks for it.
 from __future__ import annotations
 
 import os
+import re
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -19,6 +22,14 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def relative_path(file_path: Column, root: str) -> Column:
+    """The part of a read file's path below ``root``, with escaped characters restored."""
+    # A plus sign in a path is itself, not a space.
+    plain = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    folder = urlsplit(root).path.rstrip("/") + "/"
+    return F.split(plain, re.escape(folder), 2)[1]
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table from a folder of tables, with the schema its files carry."""
     return spark.read.parquet(table_path(root, name))
