@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brooklet.functions.parsing import parse_json_object
 from brooklet.sources.remote import HttpSettings, fetch_urls
 
 # The part of a directory response the job reads: the people found.
@@ -41,7 +42,7 @@ def first_person(responses: DataFrame) -> DataFrame:
     Nulls when the body is missing, not JSON, has no ``results`` or an empty one; a
     non-text value (a number, say) gives its JSON text.
     """
-    parsed = F.from_json("body", RESPONSE_SCHEMA)
+    parsed = parse_json_object("body", RESPONSE_SCHEMA)
     first = F.from_json(F.get(parsed["results"], 0), PERSON_SCHEMA)
     return responses.select(
         "request_id",

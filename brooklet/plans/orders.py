@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from brooklet.functions.money import line_total
 from brooklet.operators.joins import broadcast_if_bounded, join_lookup
-from brooklet.sources.files import load_table
+from brooklet.sources.files import load_table, read_csv_with_schema, write_single_csv
 
 ORDER_COLUMNS = [
     "order_id",
@@ -627,13 +627,9 @@ FROM shop_orders
 
 def export_summary_single_file(orders: DataFrame, folder: str) -> DataFrame:
     """Write the per-product summary as exactly one CSV file with a header; read it back."""
-    from brooklet.sources.files import write_single_csv
-
     summary = product_summary(orders)
     write_single_csv(summary, folder)
-    return orders.sparkSession.read.schema(summary.schema).option("header", True).option(
-        "multiLine", True
-    ).option("escape", '"').csv(folder)
+    return read_csv_with_schema(orders.sparkSession, folder, summary.schema, header=True)
 
 
 def single_file_export(spark: SparkSession, tables_dir: str) -> DataFrame:

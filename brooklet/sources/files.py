@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,13 +41,18 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, text: Sequence[str] = ()) -> DataFrame:
     """Read CSV with a header line and let Spark infer column types.
 
-    Inference makes an extra pass over the files; use a declared schema for large inputs.
-    Quotes inside quoted fields are doubled, and quoted fields may span lines.
+    The columns named in ``text`` stay text whatever they look like: an id such as ``007`` would
+    lose its zeros as a number. Inference makes an extra pass over the files; use a declared
+    schema for large inputs. Quotes inside quoted fields are doubled, and quoted fields may
+    span lines.
     """
-    return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"', nullValue=NO_VALUE)
+    options = {"header": True, "multiLine": True, "escape": '"', "nullValue": NO_VALUE}
+    inferred = spark.read.csv(path, inferSchema=True, **options).schema
+    schema = StructType([StructField(f.name, StringType()) if f.name in text else f for f in inferred])
+    return spark.read.csv(path, schema=schema, **options)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -130,9 +136,9 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a small result as exactly one CSV file with a header.
 
     Only for results already reduced to a bounded size (a summary, a report): all rows
-    pass through one task.
+    pass through one task, though not the work that leads to them.
     """
-    write_csv(df.coalesce(1), path, mode)
+    write_csv(df.repartition(1), path, mode)
 
 
 def write_table_format(

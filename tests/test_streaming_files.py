@@ -202,7 +202,7 @@ def test_hourly_stream_drops_rows_behind_the_watermark(spark, dirs):
             for j, t in enumerate(times)
         ]
         put(dirs["land"], f"b{i}.json", lines, 1_700_000_000 + 60 * i)
-    gold = hourly_counts_from_landing(spark, dirs["land"], dirs["ck"], dirs["schema"])
+    gold = hourly_counts_from_landing(spark, dirs["land"], dirs["ck"], dirs["schema"], files_per_batch=1)
     got = sorted((r["hour"].hour, r["events_per_hour"]) for r in gold.collect())
     assert got == [(10, 3), (11, 2)]
 
@@ -243,9 +243,9 @@ def test_landed_file_read_in_several_splits_counts_once_in_full(spark, dirs):
     put(dirs["land"], "a.json", lines, 1_700_000_000)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        run_events_layers(spark, dirs["land"], dirs["ck"], close_open_hours=False)
+        run_events_layers(spark, dirs["land"], dirs["ck"], close_open_hours=False, gold_files_per_batch=1)
         put(dirs["land"], "b.json", [lines[0].replace("T15", "T20")], 1_700_000_100)
-        gold = run_events_layers(spark, dirs["land"], dirs["ck"])
+        gold = run_events_layers(spark, dirs["land"], dirs["ck"], gold_files_per_batch=1)
         assert sorted((r["hour"].hour, r["events_per_hour"]) for r in gold.collect()) == [(h, 50) for h in range(10, 16)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from brooklet.functions.parsing import parse_iso_timestamp, parse_json_object, parse_timestamp_pattern
 from brooklet.plans.directory import first_person
-from brooklet.plans.orders import ORDER_COLUMNS, order_windows, profile_orders
-from brooklet.sources.files import read_csv_text
+from brooklet.plans.orders import ORDER_COLUMNS, export_summary_single_file, order_windows, profile_orders
+from brooklet.sources.files import read_csv_inferred, read_csv_text
 
 
 def test_only_one_json_object_is_read(spark):
@@ -56,3 +56,24 @@ def test_order_windows_survive_coalesce_and_union(spark):
                 (3, 1, 1, 1, None, None, 1.0), (4, 1, 1, 1, None, d1, None), (5, 5, 4, 3, d3, None, 8.0)]
     assert sorted(map(tuple, got.coalesce(1).select(columns).collect())) == expected
     assert got.union(got).where(F.col("order_id") == 5).select(columns).collect()[1][1] == 5
+
+
+def test_bodies_that_are_not_json_have_no_person(spark):
+    person = '{"results": [{"gender": "f"}]}'
+    bodies = [person, person + " junk", person.replace('"', "'"), "<html>", None]
+    got = first_person(spark.createDataFrame([(b,) for b in bodies], "body string").selectExpr("'r' AS request_id", "body")).collect()
+    assert [r.gender for r in got] == ["f", None, None, None, None]
+
+
+def test_named_columns_stay_text(spark, tmp_path):
+    df = spark.createDataFrame([("007", "1e3", 2), ("008", "", 3)], "id string, name string, n int").coalesce(1)
+    df.write.csv(str(tmp_path / "out"), header=True)
+    got = read_csv_inferred(spark, str(tmp_path / "out"), text=["id", "name"])
+    assert sorted(map(tuple, got.collect())) == [("007", "1e3", 2), ("008", "", 3)]
+
+
+def test_export_keeps_empty_names(spark, tmp_path):
+    orders = spark.createDataFrame([("", 1, 2.0), (None, 2, 3.0), ("a,b", 3, 4.0)], "product_name string, quantity int, price double").withColumn("order_id", F.lit(1))
+    got = export_summary_single_file(orders, str(tmp_path / "out"))
+    assert {r.product_name for r in got.collect()} == {"", None, "a,b"}
+    assert len(list((tmp_path / "out").glob("part-*"))) == 1
