@@ -23,9 +23,9 @@ from brooklet.llm.words import text_slices, word_hashes
 VOCABULARY = 4_096
 # Counts of this many frequent words go to every task; the rest are joined.
 FREQUENT = 400_000
-# The recurrent part reads all training texts this many times. Each time, tasks fit the same weights
+# The recurrent part reads all training texts so many times. Each time, tasks fit the same weights
 # to about TASK_TOKENS words each, and the mean of their results goes into the next round.
-ROUNDS = 2
+ROUNDS = 1
 TASK_TOKENS = 1 << 21
 # The weights are averaged in this many slices.
 SLICES = 64

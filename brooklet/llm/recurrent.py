@@ -6,6 +6,8 @@ chance within the class, so a step costs twice the square root of the vocabulary
 
 from __future__ import annotations
 
+from types import EllipsisType
+
 import numpy as np
 
 CLASS_SIZE = 64
@@ -99,7 +101,7 @@ class RecurrentModel:
                 back[own] += inner @ p["word"][k].T
         return scores, back
 
-    def fit(self, texts: list[np.ndarray], streams: int = 64, window: int = 20, epochs: int = 2, rate: float = 0.1) -> None:
+    def fit(self, texts: list[np.ndarray], streams: int = 256, window: int = 20, epochs: int = 2, rate: float = 0.1) -> None:
         """Truncated backpropagation through time over texts that each end with word 0.
 
         The texts are laid end to end in parallel streams; the first ones fill up the last stream.
@@ -116,8 +118,8 @@ class RecurrentModel:
         for _ in range(epochs):
             state = np.zeros((streams, h), dtype=np.float32)
             for low in range(0, steps, window):
-                gradient = {name: np.zeros_like(part) for name, part in self.parts.items()}
-                taken, states = [], []
+                gradient = {name: np.zeros_like(part) for name, part in self.parts.items() if name != "enter"}
+                taken, states, entered = [], [], []
                 for word in before[low : low + window]:
                     state = state * (word != 0)[:, None]
                     result = self._step(word, state)
@@ -135,16 +137,24 @@ class RecurrentModel:
                     slope = np.concatenate(
                         [error * (old - new) * keep * (1 - keep), inner * recurring * reset * (1 - reset), inner], axis=1
                     )
-                    np.add.at(gradient["enter"], word, slope)
+                    entered.append(slope)
                     slope = np.concatenate([slope[:, : 2 * h], inner * reset], axis=1)
                     gradient["recur"] += old.T @ slope
                     error = (error * keep + slope @ self.parts["recur"].T) * (word != 0)[:, None]
                 gradient["gate"][:] = 0
                 for name, change in gradient.items():
-                    change /= streams
-                    np.clip(change, -1, 1, out=change)
-                    self._seen[name] += change * change
-                    self.parts[name] -= rate * change / np.sqrt(self._seen[name])
+                    self._descend(name, ..., change / streams, rate)
+                # Of the words' own weights, only those of words in this window change.
+                read = np.concatenate([step[0] for step in reversed(taken)])
+                order = np.argsort(read, kind="stable")
+                first = np.flatnonzero(np.diff(read[order], prepend=-1))
+                change = np.add.reduceat(np.concatenate(entered)[order], first) / streams
+                self._descend("enter", read[order[first]], change, rate)
+
+    def _descend(self, name: str, rows: np.ndarray | EllipsisType, change: np.ndarray, rate: float) -> None:
+        change = np.clip(change, -1, 1)
+        self._seen[name][rows] += change * change
+        self.parts[name][rows] -= rate * change / np.sqrt(self._seen[name][rows])
 
     def score(self, texts: list[np.ndarray], window: int = 16) -> np.ndarray:
         """Natural log chance of each whole text; every text ends with word 0."""
