@@ -11,6 +11,21 @@ from types import EllipsisType
 import numpy as np
 
 CLASS_SIZE = 64
+# Texts are read in as many parallel streams, between these limits, as leave so many steps of descent.
+STREAMS = 16, 256
+STEPS = 400
+
+
+def _exponentials(logits: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The logits, lowered per row where needed, and the sums over their exponentials.
+
+    States lie between -1 and 1, so small weights can't move the chances far from the bias, and
+    the exponentials neither overflow nor vanish as they are.
+    """
+    if np.abs(weights).sum(0).max() > 40:
+        logits -= logits.max(1, keepdims=True)
+    raised = np.exp(logits)
+    return raised, raised @ np.ones(raised.shape[1], np.float32)
 
 
 class RecurrentModel:
@@ -70,38 +85,32 @@ class RecurrentModel:
         rows = np.arange(len(words))
         group, place = words // CLASS_SIZE, words % CLASS_SIZE
         logits = states @ p["class"] + p["class_bias"]
-        logits -= logits.max(1, keepdims=True)
-        chosen = logits[rows, group]
-        np.exp(logits, out=logits)
-        total = logits.sum(1)
-        scores = chosen - np.log(total)
+        raised, total = _exponentials(logits, p["class"])
+        scores = logits[rows, group] - np.log(total)
         back = None
         if gradient is not None:
-            logits /= total[:, None]
-            logits[rows, group] -= 1
-            gradient["class"] += states.T @ logits
-            gradient["class_bias"] += logits.sum(0)
-            back = logits @ p["class"].T
+            raised /= total[:, None]
+            raised[rows, group] -= 1
+            gradient["class"] += states.T @ raised
+            gradient["class_bias"] += raised.sum(0)
+            back = raised @ p["class"].T
         order = np.argsort(group, kind="stable")
         bounds = np.searchsorted(group[order], np.arange(len(p["word"]) + 1))
         for k in np.flatnonzero(np.diff(bounds)):
             own = order[bounds[k] : bounds[k + 1]]
             inner = states[own] @ p["word"][k] + p["word_bias"][k]
-            inner -= inner.max(1, keepdims=True)
-            at = np.arange(len(own)), place[own]
-            chosen = inner[at]
-            np.exp(inner, out=inner)
-            total = inner.sum(1)
-            scores[own] += chosen - np.log(total)
+            at = rows[: len(own)], place[own]
+            raised, total = _exponentials(inner, p["word"][k])
+            scores[own] += inner[at] - np.log(total)
             if gradient is not None:
-                inner /= total[:, None]
-                inner[at] -= 1
-                gradient["word"][k] += states[own].T @ inner
-                gradient["word_bias"][k] += inner.sum(0)
-                back[own] += inner @ p["word"][k].T
+                raised /= total[:, None]
+                raised[at] -= 1
+                gradient["word"][k] += states[own].T @ raised
+                gradient["word_bias"][k] += raised.sum(0)
+                back[own] += raised @ p["word"][k].T
         return scores, back
 
-    def fit(self, texts: list[np.ndarray], streams: int = 256, window: int = 20, epochs: int = 2, rate: float = 0.1) -> None:
+    def fit(self, texts: list[np.ndarray], window: int = 20, epochs: int = 2, rate: float = 0.1) -> None:
         """Truncated backpropagation through time over texts that each end with word 0.
 
         The texts are laid end to end in parallel streams; the first ones fill up the last stream.
@@ -109,6 +118,7 @@ class RecurrentModel:
         state for the next text.
         """
         joined = np.concatenate([[0], *texts]) if texts else np.zeros(1, dtype=np.int64)
+        streams = int(np.clip(len(joined) // (window * STEPS), *STREAMS))
         steps = -(-(len(joined) - 1) // streams)
         h = self.hidden
         if not steps:
