@@ -35,6 +35,8 @@ MARGIN = 0.15
 # Buckets of up to so many documents compare all of them; larger ones start from their most
 # central document.
 SMALL_BUCKET = 16
+# Documents whose sets are needed are marked by a hash of their id below this number.
+MARKS = 1 << 26
 # A shingle is rare in a family of near copies if no more documents than this hold it.
 RARE = 100
 
@@ -159,9 +161,28 @@ def _sketches(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bit for every value that ``mark`` gives to one of the ``ids``; 8 MB whatever their number."""
+    place = ids.select(_mark().alias("mark"))
+    words = place.groupBy(F.shiftright("mark", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits")
+    ).toArrow()
+    marks = np.zeros(MARKS // 64, dtype=np.int64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return marks
+
+
+def _mark() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+
+
+def _sets(words: int, marks: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sets of the texts whose mark is set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            mark = batch.column(1).to_numpy()
+            batch = batch.filter(pa.array((marks[mark >> 6] >> (mark & 63) & 1).astype(bool)))
             for data, offsets in text_slices(batch.column(0)):
                 elements, bounds = shingle_sets(*word_hashes(data, offsets), words)
                 yield pa.RecordBatch.from_arrays(
@@ -262,13 +283,10 @@ def _linked(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> Data
     members = stored(banded.join(stored(shared, "buckets"), "bucket"), "members")
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
     sketches = stored(weight.join(nodes, "node"), "candidates")
-    sets = stored(
-        docs.join(sketches.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .select("text")
-        .mapInArrow(_sets(words), "node long, shingles array<long>")
-        .dropDuplicates(["node"]),
-        "sets",
-    )
+    # The texts stay where they are. A mark may stand for several documents, and an id for
+    # several rows, so a set can come twice, or without being wanted.
+    marks = _marks(sketches.select(F.col("first_id").alias("doc_id")))
+    sets = stored(docs.select("text", _mark()).mapInArrow(_sets(words, marks), "node long, shingles array<long>"), "sets")
     members = stored(members.join(sketches.select("node", "weight", "n_shingles"), "node"), "members")
     large = F.col("size") > SMALL_BUCKET
     hubs = (
@@ -327,6 +345,7 @@ def _pairs_apart(families: DataFrame, sets: DataFrame, percent: int) -> DataFram
     rare shingles, and those are found by joining on them. So no link is lost, and documents
     that fall just short of a large group are not compared with all of it.
     """
+    sets = stored(families.select("node").distinct().join(sets, "node").dropDuplicates(["node"]), "family_sets")
     shingles = families.join(sets, "node").select("family", "node", F.explode("shingles").alias("shingle"))
     rare = shingles.groupBy("family", "shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
     rare = stored(shingles.join(rare, ["family", "shingle"]), "rare_shingles")
