@@ -27,6 +27,8 @@ ANCHOR = 50
 BLOCK = 1 << 19
 # Suffixes are sorted for about this many bytes of text around anchors at a time.
 SORTED_BYTES = 1 << 20
+# Texts are written in pieces of about this many bytes.
+WRITTEN_BYTES = 1 << 22
 # Anchors with more distinct surroundings than this are not sorted in one task.
 MANY_CONTEXTS = 1_000
 _ANCHORS = "row_key long, anchor long, context long, place int, first int, last int"
@@ -180,27 +182,31 @@ def _sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, removed, spans, kept = [], [], [], []
-        for k, text in enumerate(batch.column(1).cast(pa.binary())):
-            raw = text.as_py() or b""
-            left, reached, count = [], 0, 0
-            ranges = batch.column(2)[k]
-            if ranges.is_valid:
-                starts = ranges.values.field("start").to_numpy()
-                stops = ranges.values.field("stop").to_numpy()
-                in_order = np.argsort(starts, kind="stable")
-                for start, stop in zip(starts[in_order].tolist(), stops[in_order].tolist()):
-                    if start > reached or not count:
-                        left.append(raw[reached:start])
-                        count += 1
-                    reached = max(reached, stop)
-            left.append(raw[reached:])
-            kept.append(b"".join(left))
-            sizes.append(len(raw)), removed.append(len(raw) - len(kept[-1])), spans.append(count)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *[pa.array(x, pa.int64()) for x in (sizes, removed, spans)], pa.array(kept, pa.binary())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"],
-        )
+        first = 0
+        for data, offsets in text_slices(batch.column(1), WRITTEN_BYTES):
+            # A few texts at a time: their rest is as large again.
+            part = batch.slice(first, len(offsets) - 1)
+            first += part.num_rows
+            removed, spans, kept = [], [], []
+            for k, ranges in enumerate(part.column(2)):
+                raw = data[offsets[k] : offsets[k + 1]]
+                left, reached, count = [], 0, 0
+                if ranges.is_valid:
+                    starts = ranges.values.field("start").to_numpy()
+                    stops = ranges.values.field("stop").to_numpy()
+                    in_order = np.argsort(starts, kind="stable")
+                    for start, stop in zip(starts[in_order].tolist(), stops[in_order].tolist()):
+                        if start > reached or not count:
+                            left.append(raw[reached:start])
+                            count += 1
+                        reached = max(reached, stop)
+                left.append(raw[reached:])
+                kept.append(b"".join(left))
+                removed.append(len(raw) - len(kept[-1])), spans.append(count)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *[pa.array(x, pa.int64()) for x in (np.diff(offsets), removed, spans)], pa.array(kept, pa.binary())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"],
+            )
 
 
 def _row_key() -> Column:
