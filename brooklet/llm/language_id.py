@@ -8,7 +8,6 @@ in blocks that each start from the dictionary, or they would soon serve as their
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,7 +29,6 @@ SETTINGS = {"strategy": 3, "min_match": 4, "window_log": 18, "hash_log": 16, "ch
 BLOCK = 1 << 16
 # A result is called narrow when the second smallest is less than this share larger.
 MIN_MARGIN = 0.01
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def learn_dictionaries(
@@ -71,7 +69,7 @@ def _predict(
             found, scores, narrow = [], [], []
             for text in batch.column(1):
                 text = text.as_py()
-                if not text or not coders or not _LETTER.search(text):
+                if not text or not coders or not any(map(str.isalpha, text)):
                     found.append(UNKNOWN), scores.append(0.0), narrow.append(True)
                     continue
                 raw = text.lower().encode()

@@ -40,15 +40,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
             "word_chars": F.length(F.array_join("__words", "")).cast("long"),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
             "__lines": lines,
-            # Hashes of runs of three words, with the run's place in the lower digits.
-            "__scale": F.pow(F.lit(2.0), F.ceil(F.log2(F.size("__words") + F.lit(2)))).cast("long"),
         }
     )
     run = F.transform(
         F.slice("__words", F.lit(1), F.greatest(F.size("__words") - 2, F.lit(0))),
-        lambda word, k: _without_place(
-            F.xxhash64(word, F.get("__words", k + 1), F.get("__words", k + 2))
-        ) + k,
+        lambda word, k: F.struct(
+            F.xxhash64(word, F.get("__words", k + 1), F.get("__words", k + 2)).alias("hash"), k.alias("place")
+        ),
     )
     ordered = counted.withColumn("__runs", F.sort_array(run)).withColumns(
         {
@@ -58,23 +56,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
     repeated = F.filter(
         "__runs",
-        lambda run, k: (_without_place(run) == _without_place(F.get("__runs", k + 1)))
-        | ((k > 0) & (_without_place(run) == _without_place(F.get("__runs", k - 1)))),
-    )
-    placed = ordered.withColumn(
-        "__places", F.sort_array(F.transform(repeated, lambda run: F.pmod(run, F.col("__scale"))))
+        lambda run, k: (run["hash"] == F.get("__runs", k + 1)["hash"])
+        | ((k > 0) & (run["hash"] == F.get("__runs", k - 1)["hash"])),
     )
+    placed = ordered.withColumn("__places", F.sort_array(F.transform(repeated, lambda run: run["place"])))
     covered = F.transform(
         "__places",
         lambda place, k: F.least(F.lit(3), F.coalesce(F.get("__places", k + 1) - place, F.lit(3))),
     )
     return placed.withColumn(
         "n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n)
-    ).drop("__words", "__lines", "__scale", "__runs", "__places")
-
-
-def _without_place(run: Column) -> Column:
-    return run - F.pmod(run, F.col("__scale"))
+    ).drop("__words", "__lines", "__runs", "__places")
 
 
 def _shares() -> dict[str, Column]:

@@ -25,6 +25,9 @@ FEATURES = 1 << 18
 PREFIXES = (3, 5)
 # Features in fewer training texts tell texts apart but not toxic from clean ones.
 MIN_TEXTS = 5
+# Sentences less likely than this (as a logit) count as clean: however many a long text has,
+# they do not add up to a toxic one.
+HARMLESS = -3.0
 _CODES = np.arange(256)
 _NO_WORD = (_CODES < 128) & ~np.isin(_CODES, [ord(c) for c in "0123456789'"]) & ~(
     ((_CODES | 32) >= 97) & ((_CODES | 32) <= 122)
@@ -65,9 +68,15 @@ class SentenceModel:
     def text_scores(
         self, features: np.ndarray, sentence: np.ndarray, text: np.ndarray, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The chance that a text has a toxic sentence, and the logits of the sentences."""
+        """The chance that a text has a toxic sentence, and the logits of the sentences.
+
+        Texts with harmless sentences alone have the chance of their worst one.
+        """
         logits = self.sentence_logits(features, sentence, len(text))
-        return 1 - np.exp(-np.bincount(text, np.logaddexp(0, logits), count)), logits
+        doubts = np.logaddexp(0, logits)
+        worst = np.zeros(count)
+        np.maximum.at(worst, text, doubts)
+        return 1 - np.exp(-np.maximum(worst, np.bincount(text, doubts * (logits >= HARMLESS), count))), logits
 
     def fit(self, texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.5) -> None:
         """Stochastic descent on the documents' log loss, with a step size per feature."""

@@ -210,3 +210,37 @@ def test_model_learns_from_every_text(spark, monkeypatch):
     untrained = RecurrentModel(np.ones(2002))
     changed = (network.parts["enter"] != untrained.parts["enter"]).any(axis=1)
     assert len(changed) == 2002 and changed[2:].all()
+
+
+def test_long_clean_texts_are_not_toxic(spark):
+    rnd = random.Random(9)
+    line = lambda: " ".join(rnd.choices(["tree", "house", "river", "walks"], k=6)) + ". "
+    docs = _docs(spark, [(k, line() + ("You nasty fool. " if k % 3 == 0 else "") + line()) for k in range(120)])
+    model = toxicity.train(docs, spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(120)], "doc_id long, toxic int"))
+    unseen = " ".join(f"zq{k} vx{k}." for k in range(5000))
+    long = _docs(spark, [(1, unseen), (2, unseen + " You nasty fool. " + unseen)])
+    got = {r.doc_id: r.score for r in toxicity.score_documents(long, model).collect()}
+    assert got[1] < 0.3 <= got[2]
+
+
+def test_digits_and_fractions_have_no_language(spark):
+    known = language_id.learn_dictionaries(_docs(spark, [(1, "some words here", "aa"), (2, "andere worte hier", "bb")]))
+    docs = _docs(spark, [(1, "\u00bd \u00b2 12"), (2, "\u00bd words"), (3, "\u2160 _")]).withColumn("score", F.lit("clash"))
+    got = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, known).collect()}
+    assert got[1] == got[3] == "und" and got[2] != "und"
+
+
+def test_repeated_words_equal_brute_force(spark):
+    rnd = random.Random(10)
+    rows = [(k, " ".join(rnd.choices("abcd", k=rnd.randint(0, 60)))) for k in range(60)]
+    rows += [(100, " ".join(map(str, range(300_000)))), (101, " ".join(map(str, range(100_000))) + " 5 6 7")]
+
+    def repeated(text: str) -> int:
+        words = (text or "").split()
+        runs: dict[tuple, list[int]] = {}
+        for k in range(len(words) - 2):
+            runs.setdefault(tuple(words[k : k + 3]), []).append(k)
+        return len({place + n for places in runs.values() if len(places) > 1 for place in places for n in range(3)})
+
+    got = {r.doc_id: r.n_repeat_words for r in apply_rules(_docs(spark, rows)).collect()}
+    assert got == {k: repeated(text) for k, text in rows}
