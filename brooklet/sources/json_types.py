@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from brooklet.functions.parsing import is_json_object
 from brooklet.session import session_settings
@@ -59,10 +59,8 @@ def _summary(lines: DataFrame, text: str, landed: str) -> DataFrame:
 
 def schema_of(types: DataFrame) -> StructType:
     """The schema to read lines with; objects and arrays stay JSON text, as their fields are not typed."""
-    names = {"struct": "string", "array": "string"}
-    return StructType(
-        [StructField(r["field"], _parse_datatype_string(names.get(r["data_type"], r["data_type"]))) for r in types.collect()]
-    )
+    typed = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
+    return StructType([StructField(r["field"], typed.get(r["data_type"], StringType())) for r in types.collect()])
 
 
 def infer_and_store_schema(lines: DataFrame, store) -> DataFrame:
