@@ -245,7 +245,7 @@ class SchemaStore:
             spark.createDataFrame([(f,) for f in files], "value string").write.mode("append").text(self.files)
 
 
-def _literal_paths(files: list[str]) -> list[str]:
+def literal_paths(files: list[str]) -> list[str]:
     """File names as read paths, in which some characters would stand for any text."""
     return [re.sub(r"([\\{}\[\]*?])", r"\\\1", name) for name in files]
 
@@ -281,7 +281,7 @@ def stored_or_inferred_schema(
     if stored is not None:
         return stored
     files = store.new_files(spark, path)
-    schema = infer_json_schema(spark, _literal_paths(files), typed) if files else StructType([])
+    schema = infer_json_schema(spark, literal_paths(files), typed) if files else StructType([])
     store.save(spark, schema)
     store.mark_read(spark, files)
     return schema
@@ -302,7 +302,7 @@ def evolve_schema(
     files = store.new_files(spark, path)
     if not files:
         return stored
-    current = infer_json_schema(spark, _literal_paths(files), typed)
+    current = infer_json_schema(spark, literal_paths(files), typed)
     known = {f.name: f for f in stored.fields}
     changed = [f.name for f in current.fields if f.name in known and known[f.name].dataType != f.dataType]
     if changed:
