@@ -118,3 +118,14 @@ def test_spend_join_reuses_the_aggregate_partitioning(spark, sf):
     # itself adds no shuffle of the aggregated order lines.
     assert tree.count("Exchange (") == 4
     assert "SortMergeJoin Inner" in tree
+
+
+def test_csv_files_are_bounded(spark, tmp_path):
+    from brooklet.sources.files import read_csv_inferred, write_csv, write_single_csv
+
+    rows = spark.range(25).selectExpr("id", "concat('line\\n', id) AS note").coalesce(1)
+    write_csv(rows, str(tmp_path / "many"), rows_per_file=10)
+    assert len(list((tmp_path / "many").glob("*.csv"))) == 3
+    assert sorted(map(tuple, read_csv_inferred(spark, str(tmp_path / "many")).collect())) == [(k, f"line\n{k}") for k in range(25)]
+    write_single_csv(rows, str(tmp_path / "one"))
+    assert len(list((tmp_path / "one").glob("*.csv"))) == 1
