@@ -187,14 +187,15 @@ def test_new_field_in_a_file_with_an_older_time(spark, dirs):
     assert store.new_files(spark, dirs["land"]) == []
 
 
-def test_hourly_stream_drops_rows_behind_the_watermark(spark, dirs):
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_hourly_stream_drops_rows_behind_the_watermark(spark, dirs, files_per_batch):
     from brooklet.plans import events
     from brooklet.streaming.events import hourly_counts_from_landing
 
     spark.sql(f"DROP TABLE IF EXISTS {events.GOLD_TABLE}")
-    # Made-up events, one file per micro-batch in file-time order. The 10:10 event of
-    # batch 2 still counts (the late filter uses the watermark before the previous
-    # batch); the 10:20 event of batch 3 is dropped; 13:00 stays open.
+    # Made-up events, judged file by file in file-time order. The 10:10 event of
+    # file 2 still counts (the late filter uses the watermark before the previous
+    # file); the 10:20 event of file 3 is dropped; 13:00 stays open.
     batches = [["10:05", "10:50"], ["11:40"], ["10:10"], ["10:20", "11:20"], ["13:00"]]
     for i, times in enumerate(batches):
         lines = [
@@ -202,7 +203,7 @@ def test_hourly_stream_drops_rows_behind_the_watermark(spark, dirs):
             for j, t in enumerate(times)
         ]
         put(dirs["land"], f"b{i}.json", lines, 1_700_000_000 + 60 * i)
-    gold = hourly_counts_from_landing(spark, dirs["land"], dirs["ck"], dirs["schema"], files_per_batch=1)
+    gold = hourly_counts_from_landing(spark, dirs["land"], dirs["ck"], dirs["schema"], files_per_batch)
     got = sorted((r["hour"].hour, r["events_per_hour"]) for r in gold.collect())
     assert got == [(10, 3), (11, 2)]
 
