@@ -9,6 +9,7 @@ import time
 
 import pytest
 
+from brooklet import session
 from brooklet.streaming.files import (
     IngestSettings,
     SchemaChangedError,
@@ -250,3 +251,13 @@ def test_landed_file_read_in_several_splits_counts_once_in_full(spark, dirs):
         assert sorted((r["hour"].hour, r["events_per_hour"]) for r in gold.collect()) == [(h, 50) for h in range(10, 16)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_only_local_checkpoints_use_plain_renames(spark, tmp_path, monkeypatch):
+    option = "spark.sql.streaming.checkpointFileManagerClass"
+    for root, plain in (("hdfs://shared/checkpoints", False), (str(tmp_path), True)):
+        monkeypatch.setattr(session, "checkpoint_root", lambda _: root)
+        with session.session_settings(spark, {option: ""}):
+            spark.conf.unset(option)
+            session.configure(spark)
+            assert ("FileSystemBased" in (spark.conf.get(option, None) or "")) == plain
