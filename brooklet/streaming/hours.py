@@ -23,6 +23,29 @@ FILE = ["modified", "file"]
 _OPEN = "hour timestamp, event_type string, events_per_hour long, latest long, earlier long, step long"
 
 
+def times_seen(events: DataFrame, latest: int | None, earlier: int | None) -> tuple[DataFrame, int | None, int | None]:
+    """By which event time the rows of each file in a micro-batch count as late.
+
+    ``events`` has at least a row per file with its name, its time ``modified`` and ``latest``, the latest
+    event time in microseconds; the arguments are the latest of all earlier files, and of all but the last.
+    Returns ``place`` and ``seen``, the latest time of all files before the previous one, for every file in
+    order of arrival, and the two times for the next micro-batch.
+    """
+    latest_before, earlier_before = (F.lit(t).cast("long") for t in (latest, earlier))
+    # One row per file of the micro-batch, as in the list by which Spark plans to read them.
+    in_order = Window.orderBy(*FILE)
+    files = events.groupBy(*FILE).agg(F.max("latest").alias("latest")).select(
+        *FILE, "latest", F.row_number().over(in_order).alias("place"),
+        F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, -2)).alias("earlier"),
+    )
+    seen = F.when(F.col("place") == 1, earlier_before).otherwise(F.greatest("earlier", latest_before))
+    ends = files.agg(F.max("latest").alias("latest"), F.max("place").alias("n")).first()
+    but_last = files.where(F.col("place") < ends["n"]).agg(F.max("latest")).first()[0]
+    new_earlier = max((t for t in (latest, but_last) if t is not None), default=None)
+    new_latest = max((t for t in (latest, ends["latest"]) if t is not None), default=None)
+    return files.select(*FILE, "place", seen.alias("seen")), new_latest, new_earlier
+
+
 class HourlyCounts:
     """Appends each hour's counts to ``table`` once the hour can get no more rows.
 
@@ -72,26 +95,14 @@ class HourlyCounts:
     def add(self, events: DataFrame, batch_id: int) -> None:
         """Count a micro-batch of ``events(file, modified, event_type, event_time)``."""
         _, open_hours, latest, earlier = self._before(2 * batch_id)
-        latest_before, earlier_before = (F.lit(t).cast("long") for t in (latest, earlier))
         counts = events.groupBy(*FILE, F.date_trunc("hour", "event_time").alias("hour"), "event_type").agg(
             F.count(F.lit(1)).alias("events_per_hour"), F.max(F.unix_micros("event_time")).alias("latest")
         ).persist()
         try:
-            # One row per file of the micro-batch, as in the list by which Spark plans to read them.
-            in_order = Window.orderBy(*FILE)
-            files = counts.groupBy(*FILE).agg(F.max("latest").alias("latest")).select(
-                *FILE, "latest", F.row_number().over(in_order).alias("place"),
-                F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, -2)).alias("earlier"),
-            )
-            seen = F.when(F.col("place") == 1, earlier_before).otherwise(F.greatest("earlier", latest_before))
-            limits = files.select(*FILE, seen.alias("seen"))
+            limits, new_latest, new_earlier = times_seen(counts, latest, earlier)
             in_time = counts.drop("latest").where("hour IS NOT NULL").join(F.broadcast(limits), FILE).where(~self._closed(F.col("seen")))
-            ends = files.agg(F.max("latest").alias("latest"), F.max("place").alias("n")).first()
-            but_last = files.where(F.col("place") < ends["n"]).agg(F.max("latest")).first()[0]
-            earlier = max((t for t in (latest, but_last) if t is not None), default=None)
-            latest = max((t for t in (latest, ends["latest"]) if t is not None), default=None)
             merged = in_time.select(*COUNTS).union(open_hours).groupBy("hour", "event_type").agg(F.sum("events_per_hour").alias("events_per_hour"))
-            self._store(2 * batch_id, merged, latest, earlier, earlier)
+            self._store(2 * batch_id, merged, new_latest, new_earlier, new_earlier)
         finally:
             counts.unpersist()
 
