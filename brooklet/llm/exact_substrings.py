@@ -248,7 +248,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "strings",
     )
     twice = strings.groupBy("anchor", "string").count().where("count > 1").select("anchor", "string")
-    counted = strings.join(twice, ["anchor", "string"]).select(
+    counted = strings.join(twice, ["anchor", "string"], "left_semi").select(
         "anchor", "context", F.col("start").alias("low"), F.col("start").alias("high")
     )
     cut = texts_around(several.where(F.col("count") <= MANY_CONTEXTS)).mapInArrow(
