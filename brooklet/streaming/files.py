@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import re
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from brooklet.functions.parsing import parse_json_object
+from brooklet.session import session_settings
 
 # Age limit used when old files must never be skipped (about a hundred years).
 NO_AGE_LIMIT = "36500d"
@@ -110,6 +112,20 @@ def run_until_idle(writer, timeout: float | None = None, table: str | None = Non
     return query
 
 
+def adaptive_batches(store: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``store(rows, batch_id)`` for ``foreachBatch``, with the number of tasks fitted to what it caches.
+
+    Cached rows otherwise keep the session's number of shuffle partitions, and every step on those of a
+    small micro-batch is dealt to hundreds of nearly empty tasks.
+    """
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+            store(rows, batch_id)
+
+    return run
+
+
 def run_for(queries: list[StreamingQuery], seconds: float, *, must_finish: bool = False) -> None:
     """Wait until every query has ended or ``seconds`` have passed, then stop them all,
     also when one of them failed; a failure is raised after all are stopped.

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from brooklet.streaming.files import adaptive_batches
+
 COUNTS = ["hour", "event_type", "events_per_hour"]
 FILE = ["modified", "file"]
 
@@ -130,7 +132,7 @@ def hourly_counts_writer(
         # The session that started the stream has the table's earlier files in mind.
         events.sparkSession.catalog.refreshTable(table)
 
-    return events.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return events.writeStream.foreachBatch(adaptive_batches(add)).option("checkpointLocation", checkpoint)
 
 
 def open_hours_path(checkpoint: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from brooklet.streaming.files import adaptive_batches
 from brooklet.streaming.hours import FILE, times_seen
 
 EVENT = ["event_id", "event_type", "payload", "event_time"]
@@ -119,4 +120,4 @@ def first_copies_writer(
         finally:
             rows.unpersist()
 
-    return events.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return events.writeStream.foreachBatch(adaptive_batches(add)).option("checkpointLocation", checkpoint)

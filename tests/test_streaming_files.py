@@ -14,6 +14,7 @@ from brooklet.streaming.files import (
     IngestSettings,
     SchemaChangedError,
     SchemaStore,
+    adaptive_batches,
     batch_sizes,
     evolve_schema,
     file_stream,
@@ -261,3 +262,18 @@ def test_only_local_checkpoints_use_plain_renames(spark, tmp_path, monkeypatch):
             spark.conf.unset(option)
             session.configure(spark)
             assert ("FileSystemBased" in (spark.conf.get(option, None) or "")) == plain
+
+
+def test_steps_within_a_micro_batch_take_few_tasks(spark, tmp_path):
+    spark.range(100).selectExpr("CAST(id % 7 AS STRING) AS value").write.text(str(tmp_path / "in"))
+    tasks = []
+
+    def store(rows, batch_id):
+        counts = rows.groupBy("value").count().persist()
+        tasks.append((counts.count(), counts.rdd.getNumPartitions()))
+        counts.unpersist()
+
+    lines = landed_lines(spark, str(tmp_path / "in"))
+    writer = lines.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    run_until_idle(writer.foreachBatch(adaptive_batches(store)))
+    assert tasks == [(7, 1)]
