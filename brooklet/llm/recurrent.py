@@ -14,18 +14,26 @@ CLASS_SIZE = 64
 # Texts are read in as many parallel streams, between these limits, as leave so many steps of descent.
 STREAMS = 16, 256
 STEPS = 400
+# Scoring computes the chances of about this many words at a time, which fit the processor's cache.
+SCORED_WORDS = 4_096
 
 
-def _exponentials(logits: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The logits, lowered per row where needed, and the sums over their exponentials.
+def _chances(logits: np.ndarray, weights: np.ndarray, chosen: np.ndarray, slope: bool) -> np.ndarray:
+    """Log chance of the ``chosen`` column of each row; with ``slope``, its slope replaces the logits.
 
     States lie between -1 and 1, so small weights can't move the chances far from the bias, and
-    the exponentials neither overflow nor vanish as they are.
+    the exponentials neither overflow nor vanish as they are. Otherwise the logits are lowered.
     """
-    if np.abs(weights).sum(0).max() > 40:
+    if np.abs(weights).sum(-2).max() > 40:
         logits -= logits.max(1, keepdims=True)
-    raised = np.exp(logits)
-    return raised, raised @ np.ones(raised.shape[1], np.float32)
+    at = np.arange(len(logits)) * logits.shape[1] + chosen
+    scores = logits.ravel()[at]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], np.float32)
+    if slope:
+        logits *= (1 / total)[:, None]
+        logits.ravel()[at] -= 1
+    return scores - np.log(total)
 
 
 class RecurrentModel:
@@ -51,10 +59,9 @@ class RecurrentModel:
             "enter": weights(len(counts), 3 * hidden),
             "recur": weights(hidden, 3 * hidden),
             "gate": np.repeat(np.array([1, 0, 0], np.float32), hidden),
-            "class": weights(hidden, classes),
-            "class_bias": np.log(padded.sum(1) / padded.sum()).astype(np.float32),
-            "word": weights(classes, hidden, CLASS_SIZE),
-            "word_bias": in_class.astype(np.float32),
+            # The last row of these is the bias.
+            "class": np.vstack([weights(hidden, classes), np.log(padded.sum(1) / padded.sum()).astype(np.float32)]),
+            "word": np.concatenate([weights(classes, hidden, CLASS_SIZE), in_class.astype(np.float32)[:, None]], axis=1),
         }
         self._seen = {name: np.full_like(part, 1e-3) for name, part in self.parts.items()}
 
@@ -68,46 +75,56 @@ class RecurrentModel:
                 group[name] = weights[: part.size].reshape(part.shape).astype(np.float32)
                 weights = weights[part.size :]
 
-    def _step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _step(self, entering: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state, given what each word and the gates' bias add to it."""
         h = self.hidden
-        entering = self.parts["enter"][word] + self.parts["gate"]
         recurring = state @ self.parts["recur"]
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (entering[:, : 2 * h] + recurring[:, : 2 * h]))
-        keep, reset = gates[:, :h], gates[:, h:]
-        new = np.tanh(entering[:, 2 * h :] + reset * recurring[:, 2 * h :])
-        return new + keep * (state - new), keep, reset, new, recurring[:, 2 * h :]
+        gates = np.empty((2, len(state), h), np.float32)
+        np.add(entering[:, :h], recurring[:, :h], out=gates[0])
+        np.add(entering[:, h : 2 * h], recurring[:, h : 2 * h], out=gates[1])
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        keep, reset = gates
+        new = reset * recurring[:, 2 * h :]
+        new += entering[:, 2 * h :]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, keep, reset, new, recurring[:, 2 * h :]
 
     def _output(
         self, states: np.ndarray, words: np.ndarray, gradient: dict[str, np.ndarray] | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Log chance of each word after its state; with ``gradient``, also what to change."""
-        p = self.parts
-        rows = np.arange(len(words))
-        group, place = words // CLASS_SIZE, words % CLASS_SIZE
-        logits = states @ p["class"] + p["class_bias"]
-        raised, total = _exponentials(logits, p["class"])
-        scores = logits[rows, group] - np.log(total)
-        back = None
-        if gradient is not None:
-            raised /= total[:, None]
-            raised[rows, group] -= 1
-            gradient["class"] += states.T @ raised
-            gradient["class_bias"] += raised.sum(0)
-            back = raised @ p["class"].T
+        outer, inner = self.parts["class"], self.parts["word"]
+        group = (words // CLASS_SIZE).astype(np.uint16)
+        # In order of their class, the words of one class are a slice.
         order = np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(len(p["word"]) + 1))
-        for k in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[k] : bounds[k + 1]]
-            inner = states[own] @ p["word"][k] + p["word_bias"][k]
-            at = rows[: len(own)], place[own]
-            raised, total = _exponentials(inner, p["word"][k])
-            scores[own] += inner[at] - np.log(total)
-            if gradient is not None:
-                raised /= total[:, None]
-                raised[at] -= 1
-                gradient["word"][k] += states[own].T @ raised
-                gradient["word_bias"][k] += raised.sum(0)
-                back[own] += raised @ p["word"][k].T
+        group, place = group[order], (words % CLASS_SIZE)[order]
+        bounds = np.searchsorted(group, np.arange(len(inner) + 1))
+        slices = [(k, slice(bounds[k], bounds[k + 1])) for k in np.flatnonzero(np.diff(bounds))]
+        biased = np.ones((len(words), self.hidden + 1), np.float32)
+        biased[:, :-1] = states[order]
+        by_class = biased @ outer
+        in_class = np.empty((len(words), CLASS_SIZE), np.float32)
+        for k, own in slices:
+            np.matmul(biased[own], inner[k], out=in_class[own])
+        slope = gradient is not None
+        found = _chances(by_class, outer[:-1], group, slope) + _chances(in_class, inner[:, :-1], place, slope)
+        scores = np.empty_like(found)
+        scores[order] = found
+        if gradient is None:
+            return scores, None
+        gradient["class"] += biased.T @ by_class
+        change = by_class @ outer[:-1].T
+        for k, own in slices:
+            np.matmul(biased[own].T, in_class[own], out=gradient["word"][k])
+            change[own] += in_class[own] @ inner[k, :-1].T
+        back = np.empty_like(change)
+        back[order] = change
         return scores, back
 
     def fit(self, texts: list[np.ndarray], window: int = 20, epochs: int = 2, rate: float = 0.1) -> None:
@@ -129,44 +146,59 @@ class RecurrentModel:
             state = np.zeros((streams, h), dtype=np.float32)
             for low in range(0, steps, window):
                 gradient = {name: np.zeros_like(part) for name, part in self.parts.items() if name != "enter"}
-                taken, states, entered = [], [], []
-                for word in before[low : low + window]:
-                    state = state * (word != 0)[:, None]
-                    result = self._step(word, state)
-                    taken.append((word, state, *result[1:]))
+                taken, states = [], []
+                read = before[low : low + window]
+                goes_on = (read != 0).astype(np.float32)[:, :, None]
+                entering = self.parts["enter"][read]
+                entering += self.parts["gate"]
+                for t in range(len(read)):
+                    state = state * goes_on[t]
+                    result = self._step(entering[t], state)
+                    taken.append((state, *result[1:]))
                     state = result[0]
                     states.append(state)
                 flat = np.concatenate(states)
                 _, back = self._output(flat, after[low : low + window].ravel(), gradient)
                 back = back.reshape(len(states), streams, h)
                 error = np.zeros_like(state)
+                # The slopes take the place of what entered.
                 for t in range(len(states) - 1, -1, -1):
-                    word, old, keep, reset, new, recurring = taken[t]
-                    error = error + back[t]
-                    inner = error * (1 - keep) * (1 - new * new)
-                    slope = np.concatenate(
-                        [error * (old - new) * keep * (1 - keep), inner * recurring * reset * (1 - reset), inner], axis=1
-                    )
-                    entered.append(slope)
-                    slope = np.concatenate([slope[:, : 2 * h], inner * reset], axis=1)
+                    old, keep, reset, new, recurring = taken[t]
+                    error += back[t]
+                    kept = error * keep
+                    inner = error - kept
+                    slope = entering[t]
+                    fresh = inner * (1 - new * new)
+                    within = fresh * reset
+                    inner *= keep
+                    np.multiply(inner, old - new, out=slope[:, :h])
+                    np.multiply(within * recurring, 1 - reset, out=slope[:, h : 2 * h])
+                    slope[:, 2 * h :] = within
                     gradient["recur"] += old.T @ slope
-                    error = (error * keep + slope @ self.parts["recur"].T) * (word != 0)[:, None]
+                    kept += slope @ self.parts["recur"].T
+                    slope[:, 2 * h :] = fresh
+                    error = kept * goes_on[t]
                 gradient["gate"][:] = 0
                 for name, change in gradient.items():
                     self._descend(name, ..., change / streams, rate)
                 # Of the words' own weights, only those of words in this window change.
-                read = np.concatenate([step[0] for step in reversed(taken)])
+                read = read.ravel()
                 order = np.argsort(read, kind="stable")
                 first = np.flatnonzero(np.diff(read[order], prepend=-1))
-                change = np.add.reduceat(np.concatenate(entered)[order], first) / streams
+                # Read as complex numbers, two weights are summed at once.
+                pairs = entering.reshape(-1, 3 * h).view(np.float32 if h % 2 else np.complex64)[order]
+                change = np.add.reduceat(pairs, first).view(np.float32) / streams
                 self._descend("enter", read[order[first]], change, rate)
 
     def _descend(self, name: str, rows: np.ndarray | EllipsisType, change: np.ndarray, rate: float) -> None:
         change = np.clip(change, -1, 1)
-        self._seen[name][rows] += change * change
-        self.parts[name][rows] -= rate * change / np.sqrt(self._seen[name][rows])
+        seen = self._seen[name][rows] + change * change
+        self._seen[name][rows] = seen
+        change *= rate
+        change /= np.sqrt(seen)
+        self.parts[name][rows] -= change
 
-    def score(self, texts: list[np.ndarray], window: int = 16) -> np.ndarray:
+    def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log chance of each whole text; every text ends with word 0."""
         sizes = np.array([len(x) for x in texts])
         order = np.argsort(-sizes, kind="stable")
@@ -176,14 +208,17 @@ class RecurrentModel:
         sizes = sizes[order]
         state = np.zeros((len(texts), self.hidden), dtype=np.float32)
         word = np.zeros(len(texts), dtype=np.int64)
-        for low in range(0, int(sizes[0]), window):
-            states, words, owners = [], [], []
-            for t in range(low, min(low + window, int(sizes[0]))):
-                # Texts are in order of length, so those that go on come first.
-                going = int(np.searchsorted(-sizes, -t, "left"))
-                state = self._step(word[:going], state[:going])[0]
-                word = joined[starts[:going] + t]
-                states.append(state), words.append(word), owners.append(order[:going])
-            found, _ = self._output(np.concatenate(states), np.concatenate(words))
-            scores += np.bincount(np.concatenate(owners), found, len(texts))
+        enter = self.parts["enter"] + self.parts["gate"]
+        states, words, owners, held = [], [], [], 0
+        # Texts are in order of length, so those that go on come first.
+        going = np.searchsorted(-sizes, -np.arange(int(sizes[0])), "left")
+        for t, size in enumerate(going.tolist()):
+            state = self._step(enter[word[:size]], state[:size])[0]
+            word = joined[starts[:size] + t]
+            states.append(state), words.append(word), owners.append(order[:size])
+            held += size
+            if held >= SCORED_WORDS or t == len(going) - 1:
+                found, _ = self._output(np.concatenate(states), np.concatenate(words))
+                scores += np.bincount(np.concatenate(owners), found, len(texts))
+                states, words, owners, held = [], [], [], 0
         return scores

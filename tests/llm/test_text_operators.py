@@ -203,6 +203,15 @@ def test_model_beats_counts_on_held_out_texts(spark):
     assert (got[901].n_tokens, got[901].n_known) == (2, 1)
 
 
+def test_model_scores_few_words_at_a_time(monkeypatch):
+    network, sizes, output = RecurrentModel(np.ones(100)), [], RecurrentModel._output
+    texts = [np.append(np.arange(k % 40) + 1, 0) for k in range(1000)]
+    alone = [network.score([text])[0] for text in texts[:80]]
+    monkeypatch.setattr(RecurrentModel, "_output", lambda self, states, words: sizes.append(len(words)) or output(self, states, words))
+    assert network.score(texts)[:80] == pytest.approx(alone, rel=1e-4)
+    assert sum(sizes) == sum(map(len, texts)) and max(sizes) <= 5096
+
+
 def test_model_learns_from_every_text(spark, monkeypatch):
     monkeypatch.setattr(language_model, "TASK_TOKENS", 1000)
     docs = _docs(spark, [(k, f"word{k}") for k in range(2000)])
