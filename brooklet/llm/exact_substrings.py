@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brooklet.llm.suffixes import sort_suffixes
@@ -213,6 +213,12 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def found_twice(strings: DataFrame) -> DataFrame:
+    """The rows whose ``anchor`` and ``string`` are also those of another row; rows move only once."""
+    copies = F.count("*").over(Window.partitionBy("anchor", "string"))
+    return strings.withColumn("copies", copies).where("copies > 1").drop("copies")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut every string of 200 bytes that also starts elsewhere out of ``docs(doc_id, text)``.
 
@@ -224,7 +230,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", _row_key().alias("row_key"))
     found = stored(texts.select("row_key", "text").mapInArrow(_find_anchors, _ANCHORS), "anchors")
-    often = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, so that the join can deal a very common anchor to several tasks.
+    often = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "often")
     repeated = stored(found.join(often, "anchor"), "repeated_anchors")
     contexts = repeated.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("row_key", "place", "first", "last")).alias("sample")
@@ -242,15 +249,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         )
         return texts.select("row_key", "text").join(wanted, "row_key").select("text", "wanted")
 
-    strings = stored(
-        texts_around(several.where(F.col("count") > MANY_CONTEXTS))
-        .mapInArrow(_hash_strings, "anchor long, context long, start int, string long"),
-        "strings",
-    )
-    twice = strings.groupBy("anchor", "string").count().where("count > 1").select("anchor", "string")
-    counted = strings.join(twice, ["anchor", "string"], "left_semi").select(
-        "anchor", "context", F.col("start").alias("low"), F.col("start").alias("high")
+    strings = texts_around(several.where(F.col("count") > MANY_CONTEXTS)).mapInArrow(
+        _hash_strings, "anchor long, context long, start int, string long"
     )
+    counted = found_twice(strings).select("anchor", "context", F.col("start").alias("low"), F.col("start").alias("high"))
     cut = texts_around(several.where(F.col("count") <= MANY_CONTEXTS)).mapInArrow(
         _cut_contexts, "anchor long, context long, place int, bytes binary"
     )

@@ -80,6 +80,13 @@ def test_common_line_is_not_sorted_in_one_task(spark, monkeypatch):
     assert {k: n for k, n in got.items() if n} == {2000: 210, 2001: 210} and len(got) == 1502
 
 
+def test_repeated_strings_are_found_without_a_join(spark):
+    rows = [(1, 10, 0, 7), (1, 11, 3, 7), (1, 12, 4, 8), (2, 13, 0, 7), (2, 14, 0, 9), (2, 15, 1, 9), (2, 16, 2, 9)]
+    got = exact_substrings.found_twice(spark.createDataFrame(rows, "anchor long, context long, start int, string long"))
+    assert sorted(map(tuple, got.collect())) == [rows[0], rows[1], *rows[4:]]
+    assert "Join" not in got._jdf.queryExecution().toString()
+
+
 def test_leaks_and_near_phrases(spark):
     words = [f"t{k}" for k in range(30)]
     items = spark.createDataFrame([(1, " ".join(words[:14])), (2, "Short Item"), (3, None), (4, "...")], "item_id long, text string")
